@@ -2,7 +2,7 @@
 
 A bulk write checks each item, upserts the accepted ones by document id
 (the last write of an id wins), gives documents without id a stable
-generated one so each write appends them, and records rejected items with
+generated key so each write appends them (their ``doc_id`` stays NULL), and records rejected items with
 their reason in a side table.  It returns a report of the write.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shopflow.sources import store
 
 ID_COL = "doc_id"
+KEY_COL = "_key"
 PARTITION_COL = "dt"
 MAX_DOCUMENT_BYTES = 64 * 1024
 
@@ -47,8 +48,8 @@ def write_documents(
     checked = checked.persist()
     accepted = checked.where(F.col("_reason").isNull()).drop("_reason")
     rejected = checked.where(F.col("_reason").isNotNull())
-    keyed = store.generated_ids(accepted, ID_COL, batch_id).withColumn("_batch", F.lit(batch_id))
-    store.upsert(spark, keyed, path, [ID_COL], PARTITION_COL, ["_batch"])
+    keyed = store.with_document_keys(accepted, ID_COL, KEY_COL, batch_id).withColumn("_batch", F.lit(batch_id))
+    store.upsert(spark, keyed, path, [KEY_COL], PARTITION_COL, ["_batch"])
     (
         rejected.select(ID_COL, F.col("_reason").alias("reason"), F.lit(batch_id).alias("batch_id"))
         .write.mode("overwrite")
@@ -66,4 +67,4 @@ def write_documents(
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """The index as stored: one row per document."""
-    return store.read_stored(spark, path).drop("_batch")
+    return store.read_stored(spark, path).drop("_batch", KEY_COL)

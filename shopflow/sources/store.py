@@ -109,16 +109,18 @@ def upsert(
     spark.read.parquet(full).write.mode("overwrite").partitionBy(partition_col).parquet(path)
 
 
-def generated_ids(batch: DataFrame, id_col: str, batch_id: int) -> DataFrame:
-    """Give rows without an id a stable one derived from the batch and the row's content.
+def with_document_keys(batch: DataFrame, id_col: str, key_col: str, batch_id: int) -> DataFrame:
+    """Add ``key_col``: the document id, or for rows without one a stable generated key.
 
-    Identical rows of one batch are numbered, so each keeps its own document
-    and a replay of the batch reproduces the same ids.
+    A generated key comes from the batch id and the row's content; identical
+    rows of one batch are numbered, so each keeps its own document and a
+    replay of the batch reproduces the same keys.  ``id_col`` is unchanged.
     """
     content = F.sha2(F.to_json(F.struct(*[c for c in batch.columns if c != id_col])), 256)
     w = Window.partitionBy("_content").orderBy("_content")
     lacking = batch.where(F.col(id_col).isNull()).withColumn("_content", content)
     numbered = lacking.withColumn("_n", F.row_number().over(w))
     auto = F.concat_ws("-", F.lit(f"auto{batch_id}"), F.col("_content"), F.col("_n").cast("string"))
-    with_auto = numbered.withColumn(id_col, auto).drop("_content", "_n")
-    return batch.where(F.col(id_col).isNotNull()).unionByName(with_auto)
+    with_auto = numbered.withColumn(key_col, auto).drop("_content", "_n")
+    keyed = batch.where(F.col(id_col).isNotNull()).withColumn(key_col, F.col(id_col))
+    return keyed.unionByName(with_auto)
