@@ -118,7 +118,7 @@ def shares_of(counts: DataFrame, key_cols) -> DataFrame:
     )
 
 
-def terms_facet(matched_rows: DataFrame, field: str, k: int, name: str, numeric: bool) -> DataFrame:
+def terms_facet(matched_rows: DataFrame, field: str, k: int, name: str) -> DataFrame:
     """The ``k`` largest buckets of ``field`` among matches, by count then key; NULLs skipped."""
     counts = matched_rows.where(F.col(field).isNotNull()).groupBy(field).agg(F.count("*").alias("count"))
     w = Window.orderBy(F.desc("count"), F.asc(field))

@@ -73,8 +73,8 @@ def sale_page(
 def sale_terms_facet(spark: SparkSession, folder: str, date: str = REPORT_DATE, keyword: str = KEYWORD) -> DataFrame:
     """The age and gender facets of a keyword search's hits."""
     matched = _matches(_day_rows(spark, folder, date), keyword)
-    ages = search.terms_facet(matched, "user_age", 100, "age", numeric=True)
-    genders = search.terms_facet(matched, "user_gender", 2, "gender", numeric=False)
+    ages = search.terms_facet(matched, "user_age", 100, "age")
+    genders = search.terms_facet(matched, "user_gender", 2, "gender")
     return ages.unionByName(genders)
 
 
