@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopflow.functions.text import keyword_tokens, tokens
 from shopflow.operators import search
 from shopflow.plans.orders import REPORT_DATE, sale_detail_rows
+from shopflow.session import materialize
 from shopflow.sources import tables
 
 KEYWORD = "Green Tea 耳机"
@@ -18,7 +19,8 @@ DOC_KEYWORD = "stouea thorat"
 
 
 def _day_rows(spark: SparkSession, folder: str, date: str) -> DataFrame:
-    return sale_detail_rows(spark, folder).where(F.col("dt") == F.lit(date).cast("date"))
+    """The day's sale rows, computed once: the ranking statistics, the matches and the page all read them."""
+    return materialize(sale_detail_rows(spark, folder).where(F.col("dt") == F.lit(date).cast("date")))
 
 
 def _matches(rows: DataFrame, keyword: str) -> DataFrame:
@@ -101,7 +103,7 @@ def _request_matches(spark: SparkSession, folder: str):
     req = _requests(spark, folder)
     ok = req.where("valid")
     days = ok.select(F.col("scope").alias("dt")).distinct()
-    rows = sale_detail_rows(spark, folder).join(days, "dt", "left_semi")
+    rows = materialize(sale_detail_rows(spark, folder).join(days, "dt", "left_semi"))
     terms = search.row_terms(rows, "order_detail_id", "dt", "sku_name")
     stats = search.corpus_stats(rows, "dt", "sku_name")
     scored = search.score_matches(ok.select("qid", "scope", "kw"), terms, stats)
@@ -158,6 +160,9 @@ def faceted_search(
         F.size("_t").alias("len"),
         F.transform(kw, lambda t: F.size(F.filter(F.col("_t"), lambda x: x == t))).alias("_tf"),
     )
+    # Each whole text is tokenized once; the narrow per-document counts feed
+    # the statistics, the matches and the scores.
+    toks = materialize(toks)
     stats = toks.agg(F.count("*").alias("docs"), F.avg("len").alias("avglen")).select(
         F.lit(lang).alias("scope"), "*"
     )

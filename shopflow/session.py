@@ -19,6 +19,7 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -55,6 +56,16 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and return the stored copy.
+
+    Used where one intermediate result feeds several branches of a plan, so
+    the work behind it runs once; the stored copy also cuts the lineage.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the working root for one run of one job."""
     return f"{work_root(spark)}/shopflow/{name}-{uuid.uuid4().hex[:12]}"

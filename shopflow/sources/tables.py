@@ -35,14 +35,30 @@ def read_table(spark: SparkSession, folder: str, name: str, columns=None) -> Dat
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    The raw log and change-feed rows are parsed right after the scan, which
+    is CPU-bound.  A table stored as one or a few large row groups would
+    parse in as many tasks, so it is redistributed round-robin first.  A
+    table with at least as many splits as cores (any large table) is left
+    as it is and pays no shuffle.  Filters and column pruning still reach
+    the scan below the redistribution.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def app_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Log posts as the collector received them: ``seq, received_at, body``."""
-    return read_table(spark, folder, "app_logs", APP_LOG_COLUMNS)
+    return spread(read_table(spark, folder, "app_logs", APP_LOG_COLUMNS))
 
 
 def cdc_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The shop database's change feed, one row per binlog entry."""
-    return read_table(spark, folder, "cdc_entries", CDC_COLUMNS)
+    return spread(read_table(spark, folder, "cdc_entries", CDC_COLUMNS))
 
 
 def user_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,4 +74,4 @@ def provinces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "documents")
+    return spread(read_table(spark, folder, "documents"))
