@@ -56,6 +56,15 @@ def earliest_per_key(rows: DataFrame, key_cols, order_cols) -> DataFrame:
     return rows.groupBy(*key_cols).agg(best).select(*key_cols, "_best.*").select(*rows.columns)
 
 
+def _partition_filter(partition_col: str, values) -> F.Column:
+    """Rows of the listed partition values (NULL included when listed); prunes the file listing."""
+    present = [v for v in values if v is not None]
+    cond = F.col(partition_col).isin(present) if present else F.lit(False)
+    if len(present) < len(values):
+        cond = cond | F.col(partition_col).isNull()
+    return cond
+
+
 def upsert(
     spark: SparkSession,
     batch: DataFrame,
@@ -65,17 +74,24 @@ def upsert(
     order_cols,
     reduce=None,
     deletes: DataFrame | None = None,
+    keys_move: bool | None = None,
 ) -> None:
     """Merge ``batch`` into the table at ``path`` by key.
 
     ``reduce(rows)`` combines all candidate rows into one per key; it defaults
     to keeping the row with the largest ``order_cols``.  Keys in ``deletes``
-    (and not in the batch) are removed.  Partitions that hold a batch or
-    deleted key, or that a batch row lands in, are rewritten; a key that
-    moves partition is removed from its old one.  An empty batch without
-    deletes changes nothing.
+    (and not in the batch) are removed; when ``deletes`` carries the
+    partition column, their partitions need no lookup.  Only the partitions
+    that a batch row lands in, or that hold a batch or deleted key, are read
+    and rewritten.  ``keys_move`` says whether a key can change partition
+    (by default: when the partition column is not part of the key); only
+    then are the stored keys looked up across the table, so that a moved key
+    is removed from its old partition.  An empty batch without deletes
+    changes nothing.
     """
     key_cols = list(key_cols)
+    if keys_move is None:
+        keys_move = partition_col not in key_cols
     reduce = reduce or (lambda rows: latest_per_key(rows, key_cols, order_cols))
     batch = batch.select(*sorted(batch.columns, key=lambda c: c == partition_col))
     if not table_exists(spark, path):
@@ -84,26 +100,35 @@ def upsert(
         return
     stored = read_stored(spark, path).select(*batch.columns)
     keys = batch.select(*key_cols).distinct()
+    parts = batch.select(partition_col)
     gone = None
+    lookup = keys if keys_move else None
     if deletes is not None:
         gone = deletes.select(*key_cols).distinct().join(keys, key_cols, "left_anti")
-        keys = keys.unionByName(gone)
-    moved = stored.join(keys, key_cols, "left_semi").select(partition_col)
-    touched = batch.select(partition_col).unionByName(moved).distinct()
-    in_touched = stored.join(touched, stored[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
+        if partition_col in deletes.columns:
+            parts = parts.unionByName(deletes.select(partition_col))
+        else:
+            lookup = gone if lookup is None else lookup.unionByName(gone)
+    if lookup is not None:
+        parts = parts.unionByName(stored.join(lookup, key_cols, "left_semi").select(partition_col))
+    # The touched partition values are few (days or buckets of one batch).
+    values = [r[0] for r in parts.distinct().collect()]
+    if not values:
+        return
+    in_touched = stored.where(_partition_filter(partition_col, values))
     if gone is not None:
         in_touched = in_touched.join(gone, key_cols, "left_anti")
     merged = reduce(in_touched.unionByName(batch))
     staging = f"{path.rstrip('/')}_staging"
     merged.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
-    emptied = touched.join(staged, touched[partition_col].eqNullSafe(staged[partition_col]), "left_anti")
-    if emptied.isEmpty():
+    written = {r[0] for r in staged.select(partition_col).distinct().collect()}
+    if all(v in written for v in values):
         write_partitions(staged, path, partition_col)
         return
     # A partition is left without rows; dynamic overwrite cannot empty a
     # partition, so the whole table is rewritten from a staged copy.
-    untouched = stored.join(touched, stored[partition_col].eqNullSafe(touched[partition_col]), "left_anti")
+    untouched = stored.where(~F.coalesce(_partition_filter(partition_col, values), F.lit(False)))
     full = f"{path.rstrip('/')}_staging_full"
     untouched.unionByName(staged).write.mode("overwrite").parquet(full)
     spark.read.parquet(full).write.mode("overwrite").partitionBy(partition_col).parquet(path)

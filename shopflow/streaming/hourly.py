@@ -32,10 +32,11 @@ def _hour_start(t_ms: F.Column) -> F.Column:
 class HourlySpec:
     """What an hourly job keeps and how it aggregates a closed hour."""
 
-    def __init__(self, order_cols, key_cols, aggregate):
+    def __init__(self, order_cols, key_cols, aggregate, keys_move):
         self.order_cols = list(order_cols)
         self.key_cols = list(key_cols)
         self.aggregate = aggregate
+        self.keys_move = keys_move
 
 
 def _max_seen(spark: SparkSession, out: str):
@@ -51,7 +52,7 @@ def hourly_batch(spark: SparkSession, rows: DataFrame, batch_id: int, out: str,
     carried = _max_seen(spark, out)
     kept = keep_on_time(rows, spec.order_cols, "t_ms", delay_ms, carried)
     kept = kept.withColumn("hour_start", _hour_start(F.col("t_ms"))).withColumn("day", F.to_date("hour_start"))
-    store.upsert(spark, kept, f"{out}/kept", spec.key_cols, "day", spec.order_cols)
+    store.upsert(spark, kept, f"{out}/kept", spec.key_cols, "day", spec.order_cols, keys_move=spec.keys_move)
     maxima = rows.agg(F.max("t_ms").alias("t_max")).where(F.col("t_max").isNotNull())
     (
         maxima.withColumn("batch_id", F.lit(batch_id))
@@ -78,7 +79,7 @@ def close_hours(spark: SparkSession, out: str, spec: HourlySpec, limit_ms=None)
     if store.table_exists(spark, done_path):
         kept = kept.join(spark.read.parquet(done_path).select("hour_start"), "hour_start", "left_anti")
     closed = spec.aggregate(kept).withColumn("day", F.to_date("hour_start"))
-    store.upsert(spark, closed, done_path, ["hour_start"], "day", ["hour_start"])
+    store.upsert(spark, closed, done_path, ["hour_start"], "day", ["hour_start"], keys_move=False)
 
 
 def close_all(spark: SparkSession, out: str, spec: HourlySpec) -> None:
@@ -102,7 +103,8 @@ def _claims_aggregate(kept: DataFrame) -> DataFrame:
     )
 
 
-CLAIMS = HourlySpec(["seq"], ["seq"], _claims_aggregate)
+# A message's hour never changes; an order's can, when a later insert rewrites its creation time.
+CLAIMS = HourlySpec(["seq"], ["seq"], _claims_aggregate, keys_move=False)
 CLAIMS_DELAY_MS = 10 * 60 * 1000
 
 
@@ -139,7 +141,7 @@ def _gmv_aggregate(kept: DataFrame) -> DataFrame:
     )
 
 
-GMV = HourlySpec(["entry_id", "pos"], ["id"], _gmv_aggregate)
+GMV = HourlySpec(["entry_id", "pos"], ["id"], _gmv_aggregate, keys_move=True)
 GMV_DELAY_MS = 2 * 3_600_000
 
 
