@@ -167,3 +167,29 @@ def approx_dau_by_hour(startups: DataFrame, rsd: float = 0.02) -> DataFrame:
         F.col("devices").cast("long").alias("devices"),
         F.col("accounts").cast("long").alias("accounts"),
     )
+
+
+def device_retention(startups: DataFrame, offsets=(1, 3, 7)) -> DataFrame:
+    """Devices first seen on each day and how many were active again ``offsets`` days later.
+
+    Joins each device's first day to its distinct active days on the device
+    id; a device contributes at most one row per active day, so even the
+    busiest device adds only a few rows.  Output ``first_date, new_devices``
+    and ``day_<k>`` counts with ``rate_<k>`` shares.
+    """
+    days = startups.select("mid", "log_date").distinct()
+    first = days.groupBy("mid").agg(F.min("log_date").alias("first_date"))
+    joined = days.join(first, "mid").withColumn("_age", F.datediff("log_date", "first_date"))
+    counts = joined.groupBy("first_date").agg(
+        F.count_if(F.col("_age") == 0).alias("new_devices"),
+        *[F.count_if(F.col("_age") == k).alias(f"day_{k}") for k in offsets],
+    )
+    rates = [
+        F.round(F.col(f"day_{k}") / F.col("new_devices"), 4).alias(f"rate_{k}") for k in offsets
+    ]
+    return counts.select(
+        "first_date",
+        F.col("new_devices").cast("long").alias("new_devices"),
+        *[F.col(f"day_{k}").cast("long").alias(f"day_{k}") for k in offsets],
+        *rates,
+    )

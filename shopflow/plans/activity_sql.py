@@ -131,7 +131,21 @@ earlier AS (SELECT DISTINCT mid, log_date FROM dev, cut WHERE seq <= c)
 SELECT d.seq, d.mid, d.log_date, d.ts FROM dev d, cut
 WHERE d.seq > cut.c AND NOT EXISTS (SELECT 1 FROM earlier e WHERE e.mid = d.mid AND e.log_date = d.log_date)"""
 
+DEVICE_RETENTION_SQL = "WITH " + STARTUPS + """,
+days AS (SELECT DISTINCT mid, log_date FROM dev),
+firsts AS (SELECT mid, min(log_date) AS first_date FROM days GROUP BY mid),
+aged AS (SELECT f.first_date, date_diff('day', f.first_date, d.log_date) AS age FROM days d JOIN firsts f USING (mid)),
+c AS (
+  SELECT first_date, count(*) FILTER (WHERE age = 0) AS n, count(*) FILTER (WHERE age = 1) AS d1,
+         count(*) FILTER (WHERE age = 3) AS d3, count(*) FILTER (WHERE age = 7) AS d7
+  FROM aged GROUP BY first_date
+)
+SELECT first_date, CAST(n AS BIGINT) AS new_devices, CAST(d1 AS BIGINT) AS day_1, CAST(d3 AS BIGINT) AS day_3,
+       CAST(d7 AS BIGINT) AS day_7, round(d1 / n, 4) AS rate_1, round(d3 / n, 4) AS rate_3, round(d7 / n, 4) AS rate_7
+FROM c"""
+
 STATEMENTS = {
+    "device_retention": DEVICE_RETENTION_SQL,
     "startup_log_parse": STARTUP_LOG_PARSE_SQL,
     "event_log_parse": EVENT_LOG_PARSE_SQL,
     "log_reject_report": LOG_REJECT_COUNTS_SQL,

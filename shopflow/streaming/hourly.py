@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.functions.timefields import utc_date_of_ms
 from shopflow.operators import alerts, logs
 from shopflow.sources import store
 from shopflow.sources.tables import APP_LOG_COLUMNS
@@ -51,7 +52,7 @@ def hourly_batch(spark: SparkSession, rows: DataFrame, batch_id: int, out: str,
     rows = rows.persist()
     carried = _max_seen(spark, out)
     kept = keep_on_time(rows, spec.order_cols, "t_ms", delay_ms, carried)
-    kept = kept.withColumn("hour_start", _hour_start(F.col("t_ms"))).withColumn("day", F.to_date("hour_start"))
+    kept = kept.withColumn("hour_start", _hour_start(F.col("t_ms"))).withColumn("day", utc_date_of_ms(F.col("t_ms")))
     store.upsert(spark, kept, f"{out}/kept", spec.key_cols, "day", spec.order_cols, keys_move=spec.keys_move)
     maxima = rows.agg(F.max("t_ms").alias("t_max")).where(F.col("t_max").isNotNull())
     (
@@ -78,7 +79,7 @@ def close_hours(spark: SparkSession, out: str, spec: HourlySpec, limit_ms=None)
     done_path = f"{out}/hours"
     if store.table_exists(spark, done_path):
         kept = kept.join(spark.read.parquet(done_path).select("hour_start"), "hour_start", "left_anti")
-    closed = spec.aggregate(kept).withColumn("day", F.to_date("hour_start"))
+    closed = spec.aggregate(kept).withColumn("day", utc_date_of_ms(F.unix_millis(F.col("hour_start"))))
     store.upsert(spark, closed, done_path, ["hour_start"], "day", ["hour_start"], keys_move=False)
 
 

@@ -17,6 +17,7 @@ JOBS = {
     "device_first_seen": activity.device_first_seen,
     "dau_hour_comparison": activity.dau_hour_comparison,
     "unseen_devices": activity.unseen_devices,
+    "device_retention": activity.device_retention,
     "order_parse_mask": orders.order_parse_mask,
     "order_gmv_stream": streams.order_gmv_stream,
     "order_batch_upsert": sinks.order_batch_upsert,
