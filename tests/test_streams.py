@@ -129,3 +129,21 @@ def test_long_delay_keeps_every_event(spark, small_folder):
     kept = hourly.claims_hourly_batch(raw, delay_ms=10**12)
     coupons = logs.event_logs(raw, ("mid", "uid", "evid")).where("evid = 'coupon'")
     assert kept.agg(F.sum("claims")).first()[0] == coupons.count()
+
+
+def test_routing_streams_equal_batch(spark, small_folder, logs_path, entries_path, scratch):
+    from shopflow.operators import cdc as cdc_ops
+    from shopflow.streaming import ingest
+
+    logs_out, cdc_out = f"{scratch}/logs", f"{scratch}/cdc"
+    _run(ingest.start_log_routing(spark, logs_path, logs_out, f"{scratch}/ck_l", max_files=1))
+    _run(ingest.start_log_routing(spark, logs_path, logs_out, f"{scratch}/ck_l", max_files=1))
+    raw = tables.app_logs(spark, small_folder)
+    got = spark.read.parquet(f"{logs_out}/topics").select("seq", "received_at", "topic", "value", "dt")
+    assert got.count() == got.select("seq").distinct().count()
+    assert spark_rows(got) == spark_rows(logs.stamp_and_route(raw))
+    archived = spark.read.text(f"{logs_out}/archive").count()
+    assert archived == got.count()
+    _run(ingest.start_change_routing(spark, entries_path, cdc_out, f"{scratch}/ck_c", max_files=1))
+    msgs = spark.read.parquet(f"{cdc_out}/topics").select("entry_id", "pos", "topic", "ingest_ts", "value")
+    assert spark_rows(msgs.distinct()) == spark_rows(cdc_ops.route_and_flatten(tables.cdc_entries(spark, small_folder)))
