@@ -55,3 +55,19 @@ def test_route_and_flatten_matches_python(spark, small_folder, odd_folder, which
         for r in cdc.route_and_flatten(tables.cdc_entries(spark, folder)).collect()
     }
     assert got == want
+
+
+def test_archive_holds_each_stamped_log_once(spark, small_folder):
+    from collections import Counter
+
+    from shopflow.plans import sinks
+
+    got = Counter((r.dt, json.dumps(json.loads(r.line), sort_keys=True)) for r in sinks.log_archive_daily(spark, small_folder).collect())
+    want = _expected_logs(tables.table_path(small_folder, "app_logs"))
+    import datetime as dt
+
+    expected = Counter(
+        (dt.datetime.fromtimestamp(obj["ts"] / 1000, dt.timezone.utc).date(), json.dumps(obj, sort_keys=True))
+        for _topic, obj in want.values()
+    )
+    assert got == expected
