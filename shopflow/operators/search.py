@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shopflow.functions.shares import rounded_tenths, tenths_to_percent, truncated_tenths
 from shopflow.functions.text import keyword_tokens, tokens
+from shopflow.session import materialize
 
 K1 = 1.2
 B = 0.75
@@ -72,10 +73,35 @@ def top_ranked(scored: DataFrame, last: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(w).cast("long"))
 
 
+POSITION_BITS = 33
+
+
 def rank_matches(scored: DataFrame) -> DataFrame:
-    """Number each query's matches from 1 by score descending, ties by id ascending."""
-    w = Window.partitionBy("qid").orderBy(F.desc("score"), F.asc("id"))
-    return scored.withColumn("rank", F.row_number().over(w).cast("long"))
+    """Number each query's matches from 1 by score descending, ties by id ascending.
+
+    A query's matches can be a large share of a day's rows, so the ranking
+    is not a window over each query (one task per query).  Instead the
+    matches are sorted globally (range-partitioned, so every task sorts a
+    slice), each row takes its position within its sorted slice, and a small
+    table of per-slice counts, one row per slice and query, turns positions
+    into ranks.  The sorted rows are stored once, so the positions the two
+    branches read are the same.
+    """
+    order = [F.asc("qid"), F.desc("score"), F.asc("id")]
+    tagged = scored.orderBy(*order).withColumn("_mono", F.monotonically_increasing_id())
+    tagged = materialize(
+        tagged.select(
+            "*",
+            F.shiftright(F.col("_mono"), POSITION_BITS).alias("_slice"),
+            (F.col("_mono") - F.shiftleft(F.shiftright(F.col("_mono"), POSITION_BITS), POSITION_BITS)).alias("_pos"),
+        ).drop("_mono")
+    )
+    slices = tagged.groupBy("qid", "_slice").agg(F.min("_pos").alias("_start"), F.count("*").alias("_n"))
+    before = Window.partitionBy("qid").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select("qid", "_slice", "_start", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    ranked = tagged.join(offsets, ["qid", "_slice"])
+    rank = (F.col("_pos") - F.col("_start") + F.col("_offset") + F.lit(1)).cast("long")
+    return ranked.withColumn("rank", rank).drop("_slice", "_pos", "_start", "_offset")
 
 
 def one_query(spark, scope_value, keyword) -> DataFrame:

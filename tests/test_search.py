@@ -88,3 +88,17 @@ def test_page_rows(spark):
         search.rows_on_page(F.lit(25), F.lit(4), F.lit(10)).alias("beyond"),
     ).first()
     assert (r.last, r.beyond) == (5, 0)
+
+
+def test_rank_matches_equals_a_sorted_numbering(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = [(q, f"{i:05d}", float(rng.randint(0, 40))) for q in range(3) for i in range(rng.randint(1, 2500))]
+    scored = spark.createDataFrame(rows, "qid long, id string, score double").repartition(11)
+    got = {(r.qid, r.id): r.rank for r in search.rank_matches(scored).collect()}
+    want = {}
+    for q in range(3):
+        mine = sorted((r for r in rows if r[0] == q), key=lambda r: (-r[2], r[1]))
+        want.update({(q, r[1]): i + 1 for i, r in enumerate(mine)})
+    assert got == want
