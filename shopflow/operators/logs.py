@@ -48,6 +48,40 @@ def _decoded(raw: DataFrame, fields) -> DataFrame:
     return parsed.select(*cols)
 
 
+def decode_logs(raw: DataFrame, fields) -> DataFrame:
+    """Raw messages with the parse applied once: ``seq, received_at, body, ts, valid, _type, <fields>``.
+
+    A micro-batch that needs both the usable logs and the rejects decodes
+    once and reads both from this frame.
+    """
+    parsed = with_body_variant(raw, "seq", "received_at", "body")
+    v = F.col("_v")
+    cols = [
+        F.col("seq"),
+        F.col("received_at"),
+        F.col("body"),
+        epoch_ms(F.col("received_at")).alias("ts"),
+        is_json_object(v).alias("valid"),
+        field_text(v, "type").alias("_type"),
+    ]
+    cols += [field_text(v, name).alias(name) for name in fields if name != "mid"]
+    cols.append(field_text(v, "mid").alias("mid"))
+    return parsed.select(*cols)
+
+
+def startups_of(decoded: DataFrame, fields=STARTUP_FIELDS) -> DataFrame:
+    """Startup logs of a device from :func:`decode_logs` output, as :func:`startup_logs` gives them."""
+    df = decoded.where(F.col("valid") & (F.col("_type") == F.lit(STARTUP)))
+    return with_calendar(df.select("seq", "ts", *fields)).distinct().where(has_device(F.col("mid")))
+
+
+def startup_rejects_of(decoded: DataFrame) -> DataFrame:
+    """Startup logs without a device from :func:`decode_logs` output, as rejects with their reason."""
+    df = decoded.where(F.col("valid") & (F.col("_type") == F.lit(STARTUP)) & ~has_device(F.col("mid")))
+    dt = utc_date_of_ms(F.col("ts"))
+    return df.select("seq", "received_at", dt.alias("dt"), "body", F.lit(REASON_NO_DEVICE).alias("reason")).distinct()
+
+
 def with_calendar(df: DataFrame) -> DataFrame:
     """Add ``log_date`` and two-digit ``log_hour`` of the UTC receive time."""
     return df.withColumns({"log_date": utc_date_of_ms(F.col("ts")), "log_hour": utc_hour_of_ms(F.col("ts"))})

@@ -76,3 +76,15 @@ def test_event_numbers_and_strings_agree(spark):
     raw = logs_df(spark, [(1, "2024-05-01 00:00:00.000", event("m", "coupon", itemid=7)),
                           (2, "2024-05-01 00:00:01.000", event("m", "coupon", itemid="7"))])
     assert {r.itemid for r in logs.event_logs(raw).collect()} == {"7"}
+
+
+def test_single_decode_split_matches_separate_jobs(spark, odd_folder):
+    from oracle import spark_rows
+
+    from shopflow.sources import tables
+
+    raw = tables.app_logs(spark, odd_folder)
+    decoded = logs.decode_logs(raw, logs.STARTUP_FIELDS)
+    assert spark_rows(logs.startups_of(decoded)) == spark_rows(logs.startup_logs(raw))
+    want = logs.log_rejects(raw, kind=logs.STARTUP).where("reason = 'no_device'")
+    assert spark_rows(logs.startup_rejects_of(decoded)) == spark_rows(want)
