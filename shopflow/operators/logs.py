@@ -167,7 +167,16 @@ def stamp_and_route(raw: DataFrame) -> DataFrame:
     Columns ``seq, received_at, topic, value, dt``.  ``value`` keeps every
     other field's name and JSON value.
     """
-    parsed = with_body_variant(raw, "seq", "received_at")
+    return route_parsed(with_body_variant(raw, "seq", "received_at"))
+
+
+def parse_bodies(raw: DataFrame) -> DataFrame:
+    """Raw messages with the parsed body ``_v``, for jobs that route and reject from one parse."""
+    return with_body_variant(raw, "seq", "received_at", "body")
+
+
+def route_parsed(parsed: DataFrame) -> DataFrame:
+    """:func:`stamp_and_route` over rows that already carry the parsed body ``_v``."""
     v = F.col("_v")
     ts = epoch_ms(F.col("received_at"))
     kind = field_text(v, "type")
@@ -181,6 +190,13 @@ def stamp_and_route(raw: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def not_json_of(parsed: DataFrame) -> DataFrame:
+    """Messages whose body is not one JSON object, from :func:`parse_bodies` output, as rejects."""
+    bad = parsed.where(~is_json_object(F.col("_v")))
+    dt = utc_date_of_ms(epoch_ms(F.col("received_at")))
+    return bad.select("seq", "received_at", dt.alias("dt"), "body", F.lit(REASON_NOT_JSON).alias("reason")).distinct()
+
+
 def archive_lines(raw: DataFrame) -> DataFrame:
     """The archive's content: ``dt, line``, one stamped JSON line per valid message."""
     return stamp_and_route(raw).select("dt", F.col("value").alias("line"))

@@ -88,3 +88,15 @@ def test_single_decode_split_matches_separate_jobs(spark, odd_folder):
     assert spark_rows(logs.startups_of(decoded)) == spark_rows(logs.startup_logs(raw))
     want = logs.log_rejects(raw, kind=logs.STARTUP).where("reason = 'no_device'")
     assert spark_rows(logs.startup_rejects_of(decoded)) == spark_rows(want)
+
+
+def test_one_parse_routes_and_rejects(spark, odd_folder):
+    from oracle import spark_rows
+
+    from shopflow.sources import tables
+
+    raw = tables.app_logs(spark, odd_folder)
+    parsed = logs.parse_bodies(raw)
+    assert spark_rows(logs.route_parsed(parsed)) == spark_rows(logs.stamp_and_route(raw))
+    want = logs.log_rejects(raw).where("reason = 'not_json'")
+    assert spark_rows(logs.not_json_of(parsed)) == spark_rows(want)
