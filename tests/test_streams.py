@@ -147,3 +147,20 @@ def test_routing_streams_equal_batch(spark, small_folder, logs_path, entries_pat
     _run(ingest.start_change_routing(spark, entries_path, cdc_out, f"{scratch}/ck_c", max_files=1))
     msgs = spark.read.parquet(f"{cdc_out}/topics").select("entry_id", "pos", "topic", "ingest_ts", "value")
     assert spark_rows(msgs.distinct()) == spark_rows(cdc_ops.route_and_flatten(tables.cdc_entries(spark, small_folder)))
+
+
+def test_late_earlier_launch_replaces_the_stored_one(spark, scratch):
+    from builders import logs_df, startup
+
+    # Made-up launches of one device on one day: 00:50 and 00:20, then 00:10 in a later batch, then 00:30.
+    batches = [
+        [(1, "2024-05-01 00:00:50.000", startup("m")), (2, "2024-05-01 00:00:20.000", startup("m"))],
+        [(3, "2024-05-01 00:00:10.000", startup("m"))],
+        [(4, "2024-05-01 00:00:30.000", startup("m"))],
+    ]
+    seen = []
+    for bid, rows in enumerate(batches):
+        devices.device_day_batch(spark, logs_df(spark, rows), bid, scratch)
+        seen.append([(r.ts % 60_000, r.log_hour) for r in devices.read_device_days(spark, scratch).collect()])
+    assert seen == [[(20_000, "00")], [(10_000, "00")], [(10_000, "00")]]
+    assert [r.devices for r in devices.read_hourly(spark, scratch).collect()] == [1]
