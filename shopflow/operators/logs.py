@@ -75,9 +75,34 @@ def startups_of(decoded: DataFrame, fields=STARTUP_FIELDS) -> DataFrame:
     return with_calendar(df.select("seq", "ts", *fields)).distinct().where(has_device(F.col("mid")))
 
 
+def events_of(decoded: DataFrame, fields=EVENT_FIELDS) -> DataFrame:
+    """Event logs of a device from :func:`decode_logs` output, as :func:`event_logs` gives them."""
+    kind = F.col("_type").isNull() | (F.col("_type") != F.lit(STARTUP))
+    df = decoded.where(F.col("valid") & kind)
+    if "type" in fields:
+        df = df.withColumn("type", F.col("_type"))
+    return with_calendar(df.select("seq", "ts", *fields)).distinct().where(has_device(F.col("mid")))
+
+
+def not_json_rows(decoded: DataFrame) -> DataFrame:
+    """Messages whose body is not one JSON object, from :func:`decode_logs` output, as rejects."""
+    dt = utc_date_of_ms(F.col("ts"))
+    bad = decoded.where(~F.col("valid"))
+    return bad.select("seq", "received_at", dt.alias("dt"), "body", F.lit(REASON_NOT_JSON).alias("reason")).distinct()
+
+
 def startup_rejects_of(decoded: DataFrame) -> DataFrame:
     """Startup logs without a device from :func:`decode_logs` output, as rejects with their reason."""
-    df = decoded.where(F.col("valid") & (F.col("_type") == F.lit(STARTUP)) & ~has_device(F.col("mid")))
+    return _device_rejects(decoded, F.col("_type") == F.lit(STARTUP))
+
+
+def event_rejects_of(decoded: DataFrame) -> DataFrame:
+    """Event logs without a device from :func:`decode_logs` output, as rejects with their reason."""
+    return _device_rejects(decoded, F.col("_type").isNull() | (F.col("_type") != F.lit(STARTUP)))
+
+
+def _device_rejects(decoded: DataFrame, kind: Column) -> DataFrame:
+    df = decoded.where(F.col("valid") & kind & ~has_device(F.col("mid")))
     dt = utc_date_of_ms(F.col("ts"))
     return df.select("seq", "received_at", dt.alias("dt"), "body", F.lit(REASON_NO_DEVICE).alias("reason")).distinct()
 

@@ -32,6 +32,30 @@ def log_archive_daily(spark: SparkSession, folder: str) -> DataFrame:
     return read_archive(spark, out)
 
 
+def _write_rejects(rejects: DataFrame, path: str) -> None:
+    rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(path)
+
+
+def startup_log_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed startup logs; startups without a device are written to a reject table first.
+
+    The rejects (``seq, received_at, body, reason`` by receive day) go under a
+    fresh folder of the working root; the returned rows are the usable ones.
+    """
+    raw = tables.app_logs(spark, folder)
+    _write_rejects(logs.log_rejects(raw, kind=logs.STARTUP).where(F.col("reason") == F.lit(logs.REASON_NO_DEVICE)),
+                   f"{new_run_dir(spark, 'startup-rejects')}/rejects")
+    return logs.parse_startup_logs(raw)
+
+
+def event_log_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed event logs; event logs without a device are written to a reject table first."""
+    raw = tables.app_logs(spark, folder)
+    _write_rejects(logs.log_rejects(raw, kind=logs.EVENT).where(F.col("reason") == F.lit(logs.REASON_NO_DEVICE)),
+                   f"{new_run_dir(spark, 'event-rejects')}/rejects")
+    return logs.parse_event_logs(raw)
+
+
 def store_device_days(spark: SparkSession, folder: str, path: str) -> None:
     """Write the daily active device table, partitioned by ``log_date``, keyed by device and day."""
     startups = logs.startup_logs(tables.app_logs(spark, folder))

@@ -3,8 +3,8 @@
 from shopflow.plans import activity, alerts, orders, reports, search, sinks, streams
 
 JOBS = {
-    "startup_log_parse": activity.startup_log_parse,
-    "event_log_parse": activity.event_log_parse,
+    "startup_log_parse": sinks.startup_log_parse,
+    "event_log_parse": sinks.event_log_parse,
     "log_reject_report": activity.log_reject_report,
     "first_launch_per_day": activity.first_launch_per_day,
     "dau_device_stream": streams.dau_device_stream,

@@ -100,3 +100,16 @@ def test_one_parse_routes_and_rejects(spark, odd_folder):
     assert spark_rows(logs.route_parsed(parsed)) == spark_rows(logs.stamp_and_route(raw))
     want = logs.log_rejects(raw).where("reason = 'not_json'")
     assert spark_rows(logs.not_json_of(parsed)) == spark_rows(want)
+
+
+def test_single_decode_split_for_events(spark, odd_folder):
+    from oracle import spark_rows
+
+    from shopflow.sources import tables
+
+    raw = tables.app_logs(spark, odd_folder)
+    decoded = logs.decode_logs(raw, logs.EVENT_FIELDS)
+    assert spark_rows(logs.events_of(decoded)) == spark_rows(logs.event_logs(raw))
+    assert spark_rows(logs.not_json_rows(decoded)) == spark_rows(logs.log_rejects(raw).where("reason = 'not_json'"))
+    want = logs.log_rejects(raw, kind=logs.EVENT).where("reason = 'no_device'")
+    assert spark_rows(logs.event_rejects_of(decoded)) == spark_rows(want)
