@@ -78,7 +78,12 @@ def close_hours(spark: SparkSession, out: str, spec: HourlySpec, limit_ms=None)
         kept = kept.where(end_ms <= limit_ms)
     done_path = f"{out}/hours"
     if store.table_exists(spark, done_path):
-        kept = kept.join(spark.read.parquet(done_path).select("hour_start"), "hour_start", "left_anti")
+        done = spark.read.parquet(done_path).select("hour_start")
+        # Hours close in time order and kept rows always lie in open hours, so
+        # only days from the last written hour on can hold unwritten rows.
+        last = done.agg(F.max("hour_start").alias("h")).scalar()
+        recent = F.col("day") >= utc_date_of_ms(F.unix_millis(last))
+        kept = kept.where(last.isNull() | recent).join(done, "hour_start", "left_anti")
     closed = spec.aggregate(kept).withColumn("day", utc_date_of_ms(F.unix_millis(F.col("hour_start"))))
     store.upsert(spark, closed, done_path, ["hour_start"], "day", ["hour_start"], keys_move=False)
 
