@@ -10,7 +10,7 @@ so no task ever joins or gathers the copies of a line.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -139,8 +139,8 @@ def _drop_lines(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Re
             texts.append("\n".join(kept))
             totals.append(len(lines))
             dropped.append(len(lines) - len(kept))
-        arrays = [batch.column(0), pa.array(texts, pa.string()), pa.array(totals, pa.int64()), pa.array(dropped, pa.int64())]
-        yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "text", "n_lines", "n_dropped"])
+        arrays = [batch.column(0), pa.array(texts, pa.string()), pa.array(totals, pa.int64()), pa.array(dropped, pa.int64()), batch.column(3)]
+        yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "text", "n_lines", "n_dropped", "others"])
 
 
 def drop_common_lines(
@@ -150,8 +150,9 @@ def drop_common_lines(
     shard_lines: int = SHARD_LINES,
     id_column: str = "doc_id",
     text_column: str = "text",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per document: ``doc_id, text`` without recurring lines, ``n_lines, n_dropped``.
+    """One row per document: ``doc_id, text`` without recurring lines, ``n_lines, n_dropped`` and the columns ``keep``.
 
     A line of at least ``least_characters`` that occurs in at least
     ``least_documents`` documents stays only in the one with the largest id, there
@@ -162,9 +163,9 @@ def drop_common_lines(
     ignored.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col(text_column).alias("text"))
+    texts = documents.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col(text_column).alias("text"), F.struct(F.lit(0), *keep).alias("others"))
     line = StructType([StructField(name, LongType()) for name in ("doc_id", "low", "high")])
-    lines = stored(texts.mapInArrow(lambda batches: _document_lines(batches, least_characters), line), "lines")
+    lines = stored(texts.select("doc_id", "text").mapInArrow(lambda batches: _document_lines(batches, least_characters), line), "lines")
     counted = lines.groupBy("low", "high").agg(F.count("*").alias("documents"), F.max("doc_id").alias("newest"))
     common = stored(counted.where(F.col("documents") >= least_documents), "common-lines")
     shards = -(-common.count() // shard_lines)
@@ -178,11 +179,11 @@ def drop_common_lines(
             found = lines.mapInArrow(lambda batches, sent=sent: _probe(batches, sent, shards, least_documents), line)
             removed = removed.unionByName(found)
     gone = removed.groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("gone"))
-    joined = texts.join(gone, "doc_id", "left").select("doc_id", "text", "gone")
+    joined = texts.join(gone, "doc_id", "left").select("doc_id", "text", "gone", "others")
     counts = [StructField("n_lines", LongType()), StructField("n_dropped", LongType())]
-    schema = StructType([StructField("doc_id", LongType()), StructField("text", StringType()), *counts])
+    schema = StructType([StructField("doc_id", LongType()), StructField("text", StringType()), *counts, texts.schema["others"]])
     cleaned = joined.mapInArrow(lambda batches: _drop_lines(batches, least_characters), schema)
-    return cleaned.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
+    return cleaned.select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "text", "n_lines", "n_dropped", *(F.col("others")[name].alias(name) for name in keep))
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:

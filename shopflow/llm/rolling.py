@@ -16,7 +16,7 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(steps, dtype=np.uint64)
 
 
-@functools.lru_cache(maxsize=1)
+@functools.lru_cache(maxsize=4)
 def _tables(count: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, modulo 2**64."""
     return _powers(_BASE, count), _powers(pow(_BASE, -1, 1 << 64), count)
