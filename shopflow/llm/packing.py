@@ -13,6 +13,7 @@ import functools
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,9 @@ from shopflow.llm.common import read_documents
 
 END_ID = 1
 LONGEST = 2048
-#: Bytes of words and ids that a task's word table may hold before it starts anew.
-WORD_TABLE_BYTES = 48 << 20
+#: Words that a task remembers the ids of; later ones are tokenized each time.
+KNOWN_WORDS = 700_000
+LONGEST_KNOWN = 64
 DOCUMENTS_PER_BATCH = 512
 
 
@@ -37,8 +39,9 @@ def piece_lengths(tokens: int, longest: int = LONGEST) -> list[int]:
 class WordTable:
     """Token ids of texts, as little-endian 32-bit numbers.
 
-    The vocabulary drops white space and never joins across it, so a text's ids
-    are those of its words in order, and each word is tokenized once.
+    The vocabulary drops white space and never joins across it, and it ignores
+    case, so a text's ids are those of its lowered words in order, and each word is
+    tokenized once.  A point or comma after a letter is a token of its own.
     """
 
     def __init__(self, vocabulary: str):
@@ -46,18 +49,28 @@ class WordTable:
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.words: dict[bytes, bytes] = {}
-        self.held = 0
+
+    def _learn(self, words: set[bytes]) -> None:
+        ended = {word for word in words if word[-1:] in b".,;:!?" and word[-2:-1].isalnum()}
+        plain = (words - ended) | {part for word in ended for part in (word[:-1], word[-1:]) if part not in self.words}
+        plain = list(plain)
+        for word, found in zip(plain, self.tokenizer.encode_batch_fast([word.decode() for word in plain], add_special_tokens=False)):
+            self.words[word] = np.array(found.ids, "<u4").tobytes()
+        for word in ended:
+            self.words[word] = self.words[word[:-1]] + self.words[word[-1:]]
 
     def ids(self, text: str) -> bytes:
-        words = text.encode().split()
-        new = list({w for w in words if w not in self.words})
+        data = text.encode()
+        # Special tokens, which start so, are the only ones that depend on case.
+        words = (data if b"<|" in data else data.lower()).split()
+        new = {word for word in words if word not in self.words}
         if new:
-            if self.held > WORD_TABLE_BYTES:
-                self.words, self.held, new = {}, 0, list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                self.words[word] = ids = b"".join(i.to_bytes(4, "little") for i in found.ids)
-                self.held += len(word) + len(ids) + 150
-        return b"".join(map(self.words.__getitem__, words))
+            self._learn(new)
+        ids = b"".join(map(self.words.__getitem__, words))
+        for word in new:
+            if len(self.words) > KNOWN_WORDS or len(word) > LONGEST_KNOWN:
+                del self.words[word]
+        return ids
 
 
 @functools.lru_cache(maxsize=2)
