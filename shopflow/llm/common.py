@@ -10,9 +10,17 @@ from shopflow.sources.tables import read_table
 
 #: White space as the corpus operators see it: the ASCII blanks.
 BLANKS = " \t\n\x0b\x0c\r"
+BATCH_ROWS = 2000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send at most 2000 rows at once to Python, since texts are long and a batch is held whole."""
+    if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > BATCH_ROWS:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    use_small_batches(spark)
     return read_table(spark, folder, "documents")
 
 
@@ -22,6 +30,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later stages read the files, so a lost executor costs no recomputation of
     what lies before them.
     """
+    use_small_batches(df.sparkSession)
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,9 +1,10 @@
 """Remove passages that an earlier document already has, found by sorting suffixes.
 
-A passage is a string of at least 50 bytes.  Among the 20-byte grams in any such
+A passage is a string of at least 50 bytes.  Among the 16-byte grams in any such
 string, the one with the least hash is its anchor, so equal passages have equal
-anchors and only anchors that several documents share need a closer look.  The
-texts around the occurrences of a shared anchor are sorted as suffixes, to the right
+anchors and only anchors that several documents share need a closer look.  Where the texts around
+an anchor have the same hash, the first document covers the others.  Where they
+differ, the texts around the occurrences of a shared anchor are sorted as suffixes, to the right
 of the anchor and, reversed, to its left.  Hashes of prefixes and a binary search
 find how far two suffixes agree, so that a mergesort compares them in logarithmic
 time; the agreement of neighbours is then verified byte by byte.
@@ -18,19 +19,21 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from shopflow.llm.common import read_documents, stored
+from shopflow.llm.common import read_documents
 from shopflow.llm.rolling import PrefixHashes, mixed
 
 PASSAGE = 50
-GRAM = 20
+GRAM = 16
 #: Positions in a passage at which its anchor can start.
 REACH = PASSAGE - GRAM + 1
 #: Bytes kept around an anchor: all passages that hold it lie inside.
 LEFT, WIDTH = REACH - 1, REACH - 1 + PASSAGE
 #: Hash bits that select shared anchors; a chance agreement costs work, not accuracy.
 ANCHOR_BITS = 48
-SHARD_ROWS = 100_000
+#: Bytes of text whose anchors are compared in one group.
+SHARD_BYTES = 2 << 20
 
 
 def _slide(choose: Callable, values: np.ndarray, width: int) -> np.ndarray:
@@ -142,50 +145,58 @@ def earliest(contexts: np.ndarray, least: np.ndarray, most: np.ndarray, groups:
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        doc_ids = np.asarray(batch.column(0))
-        for start in range(0, len(doc_ids), 1000):
+        keys = np.asarray(batch.column(0))
+        for start in range(0, len(keys), 1000):
             found = [np.unique(anchors(np.frombuffer((text.as_py() or "").encode(), np.uint8))[1]) for text in batch.column(1).slice(start, 1000)]
-            repeated = np.repeat(doc_ids[start : start + 1000], [len(each) for each in found])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(repeated)], ["anchor", "doc_id"])
+            repeated = np.repeat(keys[start : start + 1000], [len(each) for each in found])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(repeated)], ["anchor", "key"])
 
 
-def _context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Text around each shared anchor, once for all documents of a batch that have the same, and where they have it."""
-    names = ["anchor", "context", "least", "doc_ids", "places"]
+def _context_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Place of each shared anchor, and hash of the text around it."""
+    names = ["anchor", "context", "doc_id", "key", "place"]
     for whole in batches:
-        for start in range(0, whole.num_rows, 2000):
-            batch = whole.slice(start, 2000)
-            seen: dict[tuple[int, bytes, int], tuple[list[int], list[int]]] = {}
-            for doc_id, text, shared in zip(*batch.columns):
-                doc_id, text = doc_id.as_py(), (text.as_py() or "").encode()
-                at, grams = anchors(np.frombuffer(text, np.uint8))
+        for start in range(0, whole.num_rows, 1000):
+            batch, parts = whole.slice(start, 1000), [(np.zeros(0, np.int64),) * 5]
+            for doc_id, key, text, shared in zip(*batch.columns):
+                data = np.frombuffer(text.as_py().encode(), np.uint8)
+                at, grams = anchors(data)
                 chosen = np.isin(grams, np.asarray(shared.values))
-                for place, gram in zip(at[chosen].tolist(), grams[chosen].tolist()):
-                    least = max(0, LEFT - place)
-                    doc_ids, places = seen.setdefault((gram, text[max(0, place - LEFT) : place + PASSAGE], least), ([], []))
-                    doc_ids.append(doc_id)
-                    places.append(place)
-            columns = [[gram for gram, _, _ in seen], [context for _, context, _ in seen], [least for _, _, least in seen], [x for x, _ in seen.values()], [x for _, x in seen.values()]]
-            kinds = [pa.int64(), pa.binary(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+                at = at[chosen]
+                starts, ends = np.maximum(at - LEFT, 0), np.minimum(at + PASSAGE, len(data))
+                hashes = PrefixHashes(data).parts(starts, ends) + ((at - starts) * WIDTH + ends - at).astype(np.uint64)
+                parts.append((grams[chosen], mixed(hashes).view(np.int64), np.full(len(at), doc_id.as_py()), np.full(len(at), key.as_py()), at))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*parts)], names)
+
+
+def _context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text around each anchor whose surroundings differ."""
+    names = ["anchor", "doc_id", "key", "place", "least", "context"]
+    for whole in batches:
+        for start in range(0, whole.num_rows, 1000):
+            batch, parts, contexts = whole.slice(start, 1000), [(np.zeros(0, np.int64),) * 5], []
+            for doc_id, key, text, found in zip(*batch.columns):
+                text, found = text.as_py().encode(), np.asarray(found.values)
+                at = -1 - found[found < 0]
+                grams = mixed(PrefixHashes(np.frombuffer(text, np.uint8)).parts(at, at + GRAM)).view(np.int64)
+                parts.append((grams, np.full(len(at), doc_id.as_py()), np.full(len(at), key.as_py()), at, np.maximum(LEFT - at, 0)))
+                contexts += [text[max(0, a - LEFT) : a + PASSAGE] for a in at.tolist()]
+            yield pa.RecordBatch.from_arrays([*(pa.array(np.concatenate(column)) for column in zip(*parts)), pa.array(contexts, pa.binary())], names)
 
 
 def _covered(shard: pd.DataFrame) -> pd.DataFrame:
-    """Bytes of each document that passages of earlier documents cover, around each anchor."""
+    """Bytes of each text that passages of earlier documents cover, around each anchor."""
     shard = shard.sort_values("anchor", ignore_index=True)
-    least = shard["least"].to_numpy(np.int64)
+    least, doc_ids, places = (shard[name].to_numpy() for name in ("least", "doc_id", "place"))
     padded = b"".join((b"\0" * a + context).ljust(WIDTH, b"\0") for a, context in zip(least, shard["context"]))
     most = least + shard["context"].str.len().to_numpy(np.int64)
-    doc_ids = np.array([min(each) for each in shard["doc_ids"]], np.int64)
     first = earliest(np.frombuffer(padded, np.uint8).reshape(-1, WIDTH), least, most, shard["anchor"].to_numpy(), doc_ids)
-    rows = np.repeat(np.arange(len(shard)), shard["doc_ids"].str.len())
-    doc_ids, places = np.concatenate(shard["doc_ids"].to_numpy()), np.concatenate(shard["places"].to_numpy())
     # All passages around an anchor hold it, so those that are covered join up.
-    earlier = first[rows] < doc_ids[:, None]
+    earlier = first < doc_ids[:, None]
     start = places - (REACH - 1 - earlier[:, ::-1].argmax(axis=1))
     end = places - earlier.argmax(axis=1) + PASSAGE
-    any_ = earlier.any(axis=1)
-    return pd.DataFrame({"doc_id": doc_ids[any_], "start": start[any_], "end": end[any_]})
+    found = earlier.any(axis=1)
+    return pd.DataFrame({"key": shard["key"][found], "start": start[found], "end": end[found]})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,9 +205,13 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in range(0, whole.num_rows, 1000):
             batch = whole.slice(at, 1000)
             sizes, kept, removed = [], [], []
-            for text, starts, ends in zip(*batch.columns[1:]):
-                text, spans = (text.as_py() or "").encode(), []
-                for start, end in sorted(zip(starts.as_py() or (), ends.as_py() or ())):
+            for text, copy, found, starts, ends in zip(*batch.columns[1:]):
+                text, spans = text.as_py().encode(), []
+                covered = [(max(0, place - LEFT), min(place + PASSAGE, len(text))) for place in found.as_py() or () if place >= 0]
+                covered += zip(starts.as_py() or (), ends.as_py() or ())
+                if copy.as_py():
+                    covered = [(0, len(text))] if len(text) >= PASSAGE else []
+                for start, end in sorted(covered):
                     if spans and start <= spans[-1]["end"]:
                         spans[-1]["end"] = max(end, spans[-1]["end"])
                     else:
@@ -209,7 +224,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_bytes", "kept", "removed"])
 
 
-def remove_repeats(documents: DataFrame, shard_rows: int = SHARD_ROWS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeats(documents: DataFrame, shard_bytes: int = SHARD_BYTES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: ``doc_id, n_bytes, kept, removed``.
 
     Removed is every byte inside a 50-byte string that also starts in a document
@@ -219,19 +234,39 @@ def remove_repeats(documents: DataFrame, shard_rows: int = SHARD_ROWS, id_column
     whole and cover nothing; rows with the same id do not cover each other but are
     cut alike.  Ids are whole numbers; other columns are ignored.
     """
-    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    doc_id = F.col(id_column)
+    if id_column != "doc_id" or documents.schema[id_column].dataType != LongType():
+        # An alias without need would hide from Spark that the joins below share their input.
+        doc_id = doc_id.cast("long").alias("doc_id")
+    texts = documents.select(doc_id, F.coalesce(text_column, F.lit("")).alias("text"))
+    texts = texts.withColumn("key", F.xxhash64("text"))
     known = texts.where("doc_id is not null")
-    rows = known.mapInArrow(_anchor_rows, "anchor long, doc_id long")
+    shards = max(1, (known.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes)
+
+    # A copy of a whole earlier text is covered by it, so only the first document of each text is searched.
+    firsts = known.groupBy("key").agg(F.min("doc_id").alias("first"))
+    rows = known.select("key", "text").mapInArrow(_anchor_rows, "anchor long, key long")
     same = Window.partitionBy("anchor")
-    shared = rows.withColumns({"first": F.min("doc_id").over(same), "last": F.max("doc_id").over(same)}).where("first < last")
-    lists = shared.groupBy("doc_id").agg(F.collect_list("anchor").alias("shared"))
-    contexts = known.join(lists, "doc_id").select("doc_id", "text", "shared")
-    contexts = stored(contexts.mapInArrow(_context_rows, "anchor long, context binary, least int, doc_ids array<long>, places array<long>"), "passages")
-    shards = max(1, contexts.count() // shard_rows)
-    covered = contexts.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards))).applyInPandas(_covered, "doc_id long, start long, end long")
-    spans = covered.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
-    cut = texts.join(spans, "doc_id", "left").select("doc_id", "text", "starts", "ends")
-    return cut.mapInArrow(_cut, "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>")
+    shared = rows.withColumns({"least": F.min("key").over(same), "most": F.max("key").over(same)}).where("least < most")
+    lists = firsts.join(shared.groupBy("key").agg(F.collect_set("anchor").alias("shared")), "key")
+    # All joins use the texts dealt out by key, which Spark shuffles once.
+    first_texts = lambda wanted, column: known.join(wanted, "key").where("doc_id <= first").select("doc_id", "key", "text", column)
+    hashed = first_texts(lists, "shared").mapInArrow(_context_hashes, "anchor long, context long, doc_id long, key long, place long")
+    alike = Window.partitionBy("anchor", "context")
+    hashed = hashed.withColumns({"least": F.min("context").over(same), "most": F.max("context").over(same), "before": F.min("doc_id").over(alike)})
+    # The first document with a context covers the others; it is itself compared
+    # byte by byte with other contexts of the anchor, which a negative place marks.
+    place = F.when(F.col("doc_id") > F.col("before"), F.col("place")).when(F.col("least") < F.col("most"), -1 - F.col("place"))
+    found = hashed.groupBy("key").agg(F.collect_list(place).alias("found"))
+    differing = firsts.join(found, "key").where(F.exists("found", lambda each: each < 0))
+    contexts = first_texts(differing, "found").mapInArrow(_context_rows, "anchor long, doc_id long, key long, place long, least long, context binary")
+    parts = contexts.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards))).applyInPandas(_covered, "key long, start long, end long")
+    parts = parts.groupBy("key").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    spans = firsts.join(found, "key", "left").join(parts, "key", "left")
+    joined = known.join(spans, "key").select("doc_id", "text", (F.col("doc_id") > F.col("first")).alias("copy"), "found", "starts", "ends")
+    nameless = texts.where("doc_id is null").select("doc_id", "text", F.lit(False).alias("copy"))
+    joined = joined.unionByName(nameless, allowMissingColumns=True)
+    return joined.mapInArrow(_cut, "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
