@@ -82,9 +82,10 @@ def exact_copies(documents: DataFrame, capacity: int = BUCKET_ENTRIES, id_column
     texts = texts.withColumn("key", F.xxhash64("text") if key is None else key)
     hashed = stored(texts.select("doc_id", "key", F.sha2("text", 256).alias("text_sha256")), "text-keys")
     index = write_index(hashed, capacity)
-    alone = hashed.join(index.where("copies = 1").select("key"), "key", "left_semi")
+    alone = hashed.join(index.where("copies = 1").select("key").hint("merge"), "key", "left_semi")
     alone = alone.select("doc_id", F.col("doc_id").alias("keep_id"), "text_sha256", F.lit(1).cast("long").alias("group_size"))
-    shared = texts.join(index.where("copies > 1").select("key"), "key", "left_semi")
+    # Merged, not broadcast: the hashes that recur grow with the corpus.
+    shared = texts.join(index.where("copies > 1").select("key").hint("merge"), "key", "left_semi")
     copies = _follow_chains(stored(shared.withColumn("text_sha256", F.sha2("text", 256)), "text-copies"))
     sizes = copies.groupBy("keep_id", "text_sha256").agg(F.count("*").alias("group_size"))
     sizes = sizes.withColumnsRenamed({"keep_id": "of_id", "text_sha256": "of_text"})
