@@ -1,6 +1,6 @@
 """Remove passages that an earlier document already has, found by sorting suffixes.
 
-A passage is a string of at least 50 bytes.  Among the 16-byte grams in any such
+A passage is a string of at least 50 bytes.  Among the 20-byte grams in any such
 string, the one with the least hash is its anchor, so equal passages have equal
 anchors and only anchors that several documents share need a closer look.  Where the texts around
 an anchor have the same hash, the first document covers the others.  Where they
@@ -25,13 +25,14 @@ from shopflow.llm.common import read_documents
 from shopflow.llm.rolling import PrefixHashes, mixed
 
 PASSAGE = 50
-GRAM = 16
+GRAM = 20
 #: Positions in a passage at which its anchor can start.
 REACH = PASSAGE - GRAM + 1
 #: Bytes kept around an anchor: all passages that hold it lie inside.
 LEFT, WIDTH = REACH - 1, REACH - 1 + PASSAGE
-#: Hash bits that select shared anchors; a chance agreement costs work, not accuracy.
-ANCHOR_BITS = 48
+#: Bits of an anchor's hash beyond those that count the bytes of all texts.  At any
+#: size few anchors then agree by chance, which costs work, not accuracy.
+SPARE_BITS = 10
 #: Bytes of text whose anchors are compared in one group.
 SHARD_BYTES = 2 << 20
 
@@ -45,11 +46,11 @@ def _slide(choose: Callable, values: np.ndarray, width: int) -> np.ndarray:
     return choose(values[:-rest], values[rest:]) if rest else values
 
 
-def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Position and hash of every gram that has the least hash in some passage of ``data``."""
+def anchors(data: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Position and hash of every gram that has the least hash in some passage of ``data``; hashes have ``bits`` bits."""
     if len(data) < PASSAGE:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    grams = mixed(PrefixHashes(data).windows(GRAM)) >> np.uint64(64 - ANCHOR_BITS)
+    grams = mixed(PrefixHashes(data).windows(GRAM)) >> np.uint64(64 - bits)
     least = np.pad(_slide(np.minimum, grams, REACH), REACH - 1)
     at = np.flatnonzero(_slide(np.maximum, least, REACH) == grams)
     return at, grams[at].view(np.int64)
@@ -143,16 +144,16 @@ def earliest(contexts: np.ndarray, least: np.ndarray, most: np.ndarray, groups:
     return found
 
 
-def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _anchor_rows(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = np.asarray(batch.column(0))
         for start in range(0, len(keys), 1000):
-            found = [np.unique(anchors(np.frombuffer((text.as_py() or "").encode(), np.uint8))[1]) for text in batch.column(1).slice(start, 1000)]
+            found = [np.unique(anchors(np.frombuffer((text.as_py() or "").encode(), np.uint8), bits)[1]) for text in batch.column(1).slice(start, 1000)]
             repeated = np.repeat(keys[start : start + 1000], [len(each) for each in found])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(repeated)], ["anchor", "key"])
 
 
-def _context_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _context_hashes(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     """Place of each shared anchor, and hash of the text around it."""
     names = ["anchor", "context", "doc_id", "key", "place"]
     for whole in batches:
@@ -160,7 +161,7 @@ def _context_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             batch, parts = whole.slice(start, 1000), [(np.zeros(0, np.int64),) * 5]
             for doc_id, key, text, shared in zip(*batch.columns):
                 data = np.frombuffer(text.as_py().encode(), np.uint8)
-                at, grams = anchors(data)
+                at, grams = anchors(data, bits)
                 chosen = np.isin(grams, np.asarray(shared.values))
                 at = at[chosen]
                 starts, ends = np.maximum(at - LEFT, 0), np.minimum(at + PASSAGE, len(data))
@@ -241,17 +242,18 @@ def remove_repeats(documents: DataFrame, shard_bytes: int = SHARD_BYTES, id_colu
     texts = documents.select(doc_id, F.coalesce(text_column, F.lit("")).alias("text"))
     texts = texts.withColumn("key", F.xxhash64("text"))
     known = texts.where("doc_id is not null")
-    shards = max(1, (known.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes)
+    size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards, bits = max(1, size // shard_bytes), min(63, size.bit_length() + SPARE_BITS)
 
     # A copy of a whole earlier text is covered by it, so only the first document of each text is searched.
     firsts = known.groupBy("key").agg(F.min("doc_id").alias("first"))
-    rows = known.select("key", "text").mapInArrow(_anchor_rows, "anchor long, key long")
+    rows = known.select("key", "text").mapInArrow(lambda batches: _anchor_rows(batches, bits), "anchor long, key long")
     same = Window.partitionBy("anchor")
     shared = rows.withColumns({"least": F.min("key").over(same), "most": F.max("key").over(same)}).where("least < most")
     lists = firsts.join(shared.groupBy("key").agg(F.collect_set("anchor").alias("shared")), "key")
     # All joins use the texts dealt out by key, which Spark shuffles once.
     first_texts = lambda wanted, column: known.join(wanted, "key").where("doc_id <= first").select("doc_id", "key", "text", column)
-    hashed = first_texts(lists, "shared").mapInArrow(_context_hashes, "anchor long, context long, doc_id long, key long, place long")
+    hashed = first_texts(lists, "shared").mapInArrow(lambda batches: _context_hashes(batches, bits), "anchor long, context long, doc_id long, key long, place long")
     alike = Window.partitionBy("anchor", "context")
     hashed = hashed.withColumns({"least": F.min("context").over(same), "most": F.max("context").over(same), "before": F.min("doc_id").over(alike)})
     # The first document with a context covers the others; it is itself compared
