@@ -34,8 +34,8 @@ def standard_rules() -> list[Rule]:
     worded = F.size(F.filter("words", lambda w: w.rlike(r"\p{L}")))
     return [
         Rule("symbols", F.col("n_symbols") * 10 > F.col("n_words")),
-        Rule("repeated_lines", F.col("n_dup_lines") * 10 > F.col("n_lines") * 3),
-        Rule("word_length", ~(F.col("word_chars") / F.col("n_words")).between(2, 20)),
+        Rule("repeated_lines", F.col("n_dup_lines") * 2 > F.col("n_lines")),
+        Rule("word_length", ~F.col("word_chars").between(F.col("n_words") * 2, F.col("n_words") * 20)),
         Rule("capitals", capitals * 2 > letters),
         Rule("few_letters", worded * 10 < F.col("n_words") * 7),
     ]
