@@ -156,11 +156,11 @@ def terms_facet(matched_rows: DataFrame, field: str, k: int, name: str) -> DataF
 
 def page_bounds(page_no: Column, page_size: Column):
     """``(first, last)`` ranks of a page; pages start at 1."""
-    first = (page_no - F.lit(1)) * page_size + F.lit(1)
-    return first, page_no * page_size
+    page_no, page_size = page_no.cast("long"), page_size.cast("long")
+    return (page_no - F.lit(1)) * page_size + F.lit(1), page_no * page_size
 
 
 def rows_on_page(total: Column, page_no: Column, page_size: Column) -> Column:
     """How many of ``total`` ranked hits fall on a page."""
-    before = (page_no - F.lit(1)) * page_size
+    before = (page_no.cast("long") - F.lit(1)) * page_size
     return F.greatest(F.lit(0), F.least(page_size, total - before)).cast("long")

@@ -145,12 +145,13 @@ def sale_document_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def bulk_write_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per bulk write of sale documents: items written and rejected, by reason.
 
-    The sale documents are written as two bulk writes; see
-    :func:`shopflow.sources.documents.write_documents` for the checks.
+    The sale documents are written as two bulk writes.  A document without a
+    day is rejected, since the index has a partition for each day.
     """
     path = f"{new_run_dir(spark, 'sale-index')}/sales"
     docs = _sale_documents(spark, folder)
-    reports = [write_documents(spark, docs, path, batch_id=b) for b in (0, 1)]
+    undated = F.when(F.col("dt").isNull(), "no_day")
+    reports = [write_documents(spark, docs, path, batch_id=b, reason=undated) for b in (0, 1)]
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)

@@ -1,6 +1,6 @@
 """A daily document index on Parquet: documents keyed by id, one partition per day.
 
-A bulk write checks each item, upserts the accepted ones by document id
+A bulk write can check each item.  It upserts the accepted ones by document id
 (the last write of an id wins), gives documents without id a stable
 generated key so each write appends them (their ``doc_id`` stays NULL), and records rejected items with
 their reason in a side table.  It returns a report of the write.
@@ -8,7 +8,7 @@ their reason in a side table.  It returns a report of the write.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.sources import store
@@ -16,35 +16,24 @@ from shopflow.sources import store
 ID_COL = "doc_id"
 KEY_COL = "_key"
 PARTITION_COL = "dt"
-MAX_DOCUMENT_BYTES = 64 * 1024
-
-REASON_EMPTY_ID = "empty_id"
-REASON_TOO_LARGE = "too_large"
 WRITTEN = "written"
 
 
-def _reason(docs: DataFrame, max_bytes: int):
-    size = F.octet_length(F.to_json(F.struct(*docs.columns)))
-    return (
-        F.when(F.col(ID_COL) == F.lit(""), F.lit(REASON_EMPTY_ID))
-        .when(size > F.lit(max_bytes), F.lit(REASON_TOO_LARGE))
-    )
-
-
 def write_documents(
     spark: SparkSession,
     docs: DataFrame,
     path: str,
     batch_id: int,
-    max_bytes: int = MAX_DOCUMENT_BYTES,
+    reason: Column | None = None,
 ) -> DataFrame:
     """Bulk-write ``docs`` (with ``doc_id`` and ``dt``) as batch ``batch_id``.
 
-    Returns ``batch_id, outcome, items``: the count written and the count
+    ``reason`` says why a document is rejected and is null for all others; by
+    default every document is written.  Returns ``batch_id, outcome, items``: the count written and the count
     per reject reason.  Rejected items go to ``<path>_rejects`` with their
     reason, one partition per batch.
     """
-    checked = docs.withColumn("_reason", _reason(docs, max_bytes))
+    checked = docs.withColumn("_reason", F.lit(None).cast("string") if reason is None else reason)
     checked = checked.persist()
     accepted = checked.where(F.col("_reason").isNull()).drop("_reason")
     rejected = checked.where(F.col("_reason").isNotNull())

@@ -5,13 +5,17 @@ those partitions are first written to a staging folder beside the table and
 then swapped in with dynamic partition overwrite, because Spark cannot read
 and overwrite the same files in one job.  Per key the row with the largest
 ordering columns wins, so replaying a batch, or a late batch carrying older
-rows, leaves the table unchanged.  One writer per table is assumed.
+rows, leaves the table unchanged.  A swap that was cut short is finished from
+the staged rows before the next batch is merged.  A partition whose last row goes
+keeps one marker row with an empty key, which readers leave out.  One writer per
+table is assumed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -24,12 +28,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """Rows of a stored table; the first column belongs to the key and is null in markers only."""
+    df = spark.read.parquet(path)
+    return df.where(F.col(df.columns[0]).isNotNull())
 
 
 def read_partition(spark: SparkSession, path: str, partition_col: str, value) -> DataFrame:
     """Rows of one partition value; the filter prunes the folder listing to that partition."""
-    return spark.read.parquet(path).where(F.col(partition_col) == F.lit(value).cast("date"))
+    return read_stored(spark, path).where(F.col(partition_col) == F.lit(value).cast("date"))
 
 
 def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
@@ -93,7 +99,10 @@ def upsert(
     if keys_move is None:
         keys_move = partition_col not in key_cols
     reduce = reduce or (lambda rows: latest_per_key(rows, key_cols, order_cols))
-    batch = batch.select(*sorted(batch.columns, key=lambda c: c == partition_col))
+    batch = batch.select(*sorted(batch.columns, key=lambda c: (c == partition_col, c not in key_cols)))
+    staging = f"{path.rstrip('/')}_staging"
+    if table_exists(spark, staging) and not (left := spark.read.parquet(staging)).isEmpty():
+        write_partitions(left, path, partition_col)
     if not table_exists(spark, path):
         if not batch.isEmpty():
             write_partitions(reduce(batch), path, partition_col)
@@ -119,19 +128,13 @@ def upsert(
     if gone is not None:
         in_touched = in_touched.join(gone, key_cols, "left_anti")
     merged = reduce(in_touched.unionByName(batch))
-    staging = f"{path.rstrip('/')}_staging"
     merged.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     written = {r[0] for r in staged.select(partition_col).distinct().collect()}
-    if all(v in written for v in values):
-        write_partitions(staged, path, partition_col)
-        return
-    # A partition is left without rows; dynamic overwrite cannot empty a
-    # partition, so the whole table is rewritten from a staged copy.
-    untouched = stored.where(~F.coalesce(_partition_filter(partition_col, values), F.lit(False)))
-    full = f"{path.rstrip('/')}_staging_full"
-    untouched.unionByName(staged).write.mode("overwrite").parquet(full)
-    spark.read.parquet(full).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    emptied = [(value,) for value in values if value not in written]
+    markers = spark.createDataFrame(emptied, StructType([staged.schema[partition_col]]))
+    write_partitions(staged.unionByName(markers, allowMissingColumns=True), path, partition_col)
+    spark.createDataFrame([], staged.schema).write.mode("overwrite").parquet(staging)
 
 
 def with_document_keys(batch: DataFrame, id_col: str, key_col: str, batch_id: int) -> DataFrame:

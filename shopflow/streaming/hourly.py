@@ -72,7 +72,7 @@ def close_hours(spark: SparkSession, out: str, spec: HourlySpec, limit_ms=None)
     """Write the aggregates of hours ending at or before ``limit_ms`` that are not written yet."""
     if not store.table_exists(spark, f"{out}/kept"):
         return
-    kept = spark.read.parquet(f"{out}/kept")
+    kept = store.read_stored(spark, f"{out}/kept")
     if limit_ms is not None:
         end_ms = F.unix_millis(F.col("hour_start")) + F.lit(HOUR_MS)
         kept = kept.where(end_ms <= limit_ms)

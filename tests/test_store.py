@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+import pytest
 from oracle import spark_rows
 from pyspark.sql import functions as F
 
+from shopflow.operators.search import page_bounds
 from shopflow.sources import store
 from shopflow.sources.documents import read_documents, write_documents
 
@@ -68,3 +70,38 @@ def test_documents_replace_by_id_and_append_without_id(spark, scratch):
     assert [(r.outcome, r["items"]) for r in report.collect()] == [("written", 2)]
     write_documents(spark, again, path, batch_id=1)
     assert read_documents(spark, path).count() == 3
+
+
+def test_large_documents_and_empty_ids_are_kept(spark, scratch):
+    path = f"{scratch}/index"
+    day = dt.date(2024, 5, 1)
+    docs = spark.createDataFrame([("1", "x" * 70_000, day), ("", "no id text", day)], "doc_id string, body string, dt date")
+    write_documents(spark, docs, path, batch_id=0)
+    assert {r.doc_id for r in read_documents(spark, path).collect()} == {"1", ""}
+
+
+def test_emptied_partitions_leave_other_days_alone(spark, scratch, monkeypatch):
+    path = f"{scratch}/t"
+    first = _rows(spark, [("a", "1", 1, "2024-05-01"), ("b", "1", 1, "2024-05-02"), ("c", "1", 1, "2024-05-03")])
+    store.upsert(spark, first, path, ["k"], "d", ["n"])
+    moved = _rows(spark, [("a", "2", 2, "2024-05-02")])
+    write, days = store.write_partitions, []
+
+    def failing(df, *where):
+        days.append({str(r.d) for r in df.select("d").distinct().collect()})
+        raise OSError("made up for this test")
+
+    monkeypatch.setattr(store, "write_partitions", failing)
+    with pytest.raises(OSError):
+        store.upsert(spark, moved, path, ["k"], "d", ["n"])
+    monkeypatch.setattr(store, "write_partitions", write)
+    for _ in range(2):
+        store.upsert(spark, moved, path, ["k"], "d", ["n"])
+        got = sorted((r.k, r.v, str(r.d)) for r in store.read_stored(spark, path).collect())
+        assert got == [("a", "2", "2024-05-02"), ("b", "1", "2024-05-02"), ("c", "1", "2024-05-03")]
+    assert days == [{"2024-05-01", "2024-05-02"}]
+
+
+def test_page_numbers_do_not_overflow(spark):
+    row = spark.range(1).select(*page_bounds(F.lit(2_000_000), F.lit(5_000))).first()
+    assert tuple(row) == (9_999_995_001, 10_000_000_000)
