@@ -19,9 +19,10 @@ BLOCK_ROWS = 1 << 16
 
 
 def max_before(rows: DataFrame, order_cols, value_col: str, carried=None, block=BLOCK_ROWS) -> DataFrame:
-    """Add ``_max_before``: the largest ``value_col`` over rows strictly before each row.
+    """Add ``_max_before``: the largest ``value_col`` over rows of earlier feed positions.
 
-    Rows are ordered by ``order_cols`` (the first a long feed position).
+    The first of ``order_cols`` is the feed position, a long; rows that share one,
+    like those of a bulk insert, do not come before each other.
     ``carried`` is a column or literal holding the maximum of earlier
     batches (NULL when none).
     """
@@ -30,7 +31,7 @@ def max_before(rows: DataFrame, order_cols, value_col: str, carried=None, block=
     per_block = blocked.groupBy("_block").agg(F.max(value_col).alias("_bmax"))
     upto = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = per_block.select("_block", F.max("_bmax").over(upto).alias("_start"))
-    inside = Window.partitionBy("_block").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("_block").orderBy(first).rangeBetween(Window.unboundedPreceding, -1)
     with_inside = blocked.withColumn("_inside", F.max(value_col).over(inside))
     joined = with_inside.join(starts, "_block", "left")
     parts = [F.col("_start"), F.col("_inside")]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shopflow.operators.search import page_bounds
 from shopflow.sources import store
 from shopflow.sources.documents import read_documents, write_documents
+from shopflow.streaming.state import keep_on_time
 
 SCHEMA = "k string, v string, n bigint, d date"
 
@@ -105,3 +106,9 @@ def test_emptied_partitions_leave_other_days_alone(spark, scratch, monkeypatch):
 def test_page_numbers_do_not_overflow(spark):
     row = spark.range(1).select(*page_bounds(F.lit(2_000_000), F.lit(5_000))).first()
     assert tuple(row) == (9_999_995_001, 10_000_000_000)
+
+
+def test_rows_of_one_entry_do_not_make_each_other_late(spark):
+    rows = spark.createDataFrame([(1, 0, 9_000), (1, 1, 10), (2, 0, 20), (2, 1, 8_990)], "entry_id long, pos int, t long")
+    kept = keep_on_time(rows, ["entry_id", "pos"], "t", 100)
+    assert sorted((r.entry_id, r.pos) for r in kept.collect()) == [(1, 0), (1, 1), (2, 1)]
