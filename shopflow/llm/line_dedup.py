@@ -3,8 +3,9 @@
 Lines are counted by 128-bit hash.  Those that recur go into shards, and each
 shard is a minimal perfect hash: it gives every stored line a place of its own in
 compact arrays of fingerprints, document counts and newest documents.  The line
-hashes of the documents probe these arrays, a bounded group of shards at a time,
-so no task ever joins or gathers the copies of a line.
+hashes of the documents are dealt out by shard, in parts of bounded size, and each
+part probes a copy of its shard's arrays.  The copies of a line that makes up much
+of the corpus so spread over many tasks.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ from shopflow.llm.common import BLANKS, read_documents, stored
 LEAST_CHARACTERS = 40
 LEAST_DOCUMENTS = 5
 SHARD_LINES = 1 << 19
-#: Shards that are sent to the executors at once; with the lines a shard holds, this bounds the broadcast to about 45 MB.
-SHARDS_AT_ONCE = 4
+#: Line hashes, about, that probe a shard in one task.
+PROBING_LINES = 1 << 20
 NO_ID = -(1 << 63)
 
 
@@ -116,17 +117,14 @@ def _build(lines: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"shard": [lines["shard"].iloc[0]], "arrays": [pickle.dumps(shard)]})
 
 
-def _probe(batches: Iterator[pa.RecordBatch], sent, shards: int, least: int) -> Iterator[pa.RecordBatch]:
-    index = {number: pickle.loads(arrays) for number, arrays in sent.value}
-    for batch in batches:
-        doc_ids, low, high = (np.asarray(column) for column in batch.columns)
-        of = low % shards
-        low, high = low.view(np.uint64), high.view(np.uint64)
-        gone = np.zeros(len(low), bool)
-        for number, shard in index.items():
-            here = np.flatnonzero(of == number)
-            gone[here] = shard.removable(low[here], high[here], doc_ids[here], least)
-        yield batch.filter(pa.array(gone))
+def _probe(lines: pa.Table, index: pa.Table, least: int) -> pa.Table:
+    """The lines that go, out of those that fall to one shard; ``index`` has the shard's arrays, or no row."""
+    found = lines.select(["doc_id", "low", "high"])
+    if not index.num_rows:
+        return found.slice(0, 0)
+    doc_ids, low, high = (column.to_numpy() for column in found.columns)
+    gone = pickle.loads(index["arrays"][0].as_py()).removable(low.view(np.uint64), high.view(np.uint64), doc_ids, least)
+    return found.filter(pa.array(gone))
 
 
 def _drop_lines(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
@@ -148,6 +146,7 @@ def drop_common_lines(
     least_characters: int = LEAST_CHARACTERS,
     least_documents: int = LEAST_DOCUMENTS,
     shard_lines: int = SHARD_LINES,
+    probing_lines: int = PROBING_LINES,
     id_column: str = "doc_id",
     text_column: str = "text",
     keep: Sequence[str] = (),
@@ -162,7 +161,6 @@ def drop_common_lines(
     count each and are treated alike.  Ids are whole numbers; other columns are
     ignored.
     """
-    spark = documents.sparkSession
     texts = documents.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col(text_column).alias("text"), F.struct(F.lit(0), *keep).alias("others"))
     line = StructType([StructField(name, LongType()) for name in ("doc_id", "low", "high")])
     lines = stored(texts.select("doc_id", "text").mapInArrow(lambda batches: _document_lines(batches, least_characters), line), "lines")
@@ -171,13 +169,15 @@ def drop_common_lines(
     shards = -(-common.count() // shard_lines)
     removed = lines.limit(0)
     if shards:
-        index = common.withColumn("shard", F.pmod("low", F.lit(shards))).groupBy("shard").applyInPandas(_build, "shard long, arrays binary")
-        index = stored(index, "line-index")
-        for first in range(0, shards, SHARDS_AT_ONCE):
-            group = index.where(F.col("shard").between(first, first + SHARDS_AT_ONCE - 1)).collect()
-            sent = spark.sparkContext.broadcast([(row["shard"], bytes(row["arrays"])) for row in group])
-            found = lines.mapInArrow(lambda batches, sent=sent: _probe(batches, sent, shards, least_documents), line)
-            removed = removed.unionByName(found)
+        shard = F.pmod("low", F.lit(shards)).alias("shard")
+        index = stored(common.select("*", shard).groupBy("shard").applyInPandas(_build, "shard long, arrays binary"), "line-index")
+        lines = lines.select("*", shard)
+        parts = stored(lines.groupBy("shard").agg(F.ceil(F.count("*") / probing_lines).alias("parts")), "line-parts")
+        part = F.pmod(F.xxhash64("doc_id", "high"), "parts").alias("part")
+        copies = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+        probing = lines.join(parts, "shard").select("doc_id", "low", "high", "shard", part).groupBy("shard", "part")
+        index = index.join(parts, "shard").select("shard", "arrays", copies).groupBy("shard", "part")
+        removed = probing.cogroup(index).applyInArrow(lambda some, arrays: _probe(some, arrays, least_documents), line)
     gone = removed.groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("gone"))
     joined = texts.join(gone, "doc_id", "left").select("doc_id", "text", "gone", "others")
     counts = [StructField("n_lines", LongType()), StructField("n_dropped", LongType())]

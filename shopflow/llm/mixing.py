@@ -50,7 +50,7 @@ def leaf_budgets(leaves: DataFrame, levels: list[Level], budget: Column, epochs:
     for depth, level in enumerate(levels):
         above, here = names[:depth], names[: depth + 1]
         nodes = leaves.groupBy(*here).agg((F.sum("tokens") * epochs).cast("double").alias("most")).withColumn("weight", level.weight())
-        nodes = nodes.join(given, above) if above else nodes.crossJoin(F.broadcast(given))
+        nodes = nodes.join(given, above) if above else nodes.withColumn("budget", given.scalar())
         siblings = Window.partitionBy(*(above or [F.lit(0)]))
         by_need = siblings.orderBy(F.col("most") / F.col("weight"), level.name)
         used = F.sum("most").over(by_need) - F.col("most")

@@ -114,7 +114,7 @@ def test_common_lines_stay_in_the_newest_document(docs, rows, empty):
     for doc_id, text in rows:
         for line in (text or "").split("\n"):
             holders[key(line)].add(doc_id)
-    found = by_id(line_dedup.drop_common_lines(docs, shard_lines=1, keep=["key"]))
+    found = by_id(line_dedup.drop_common_lines(docs, shard_lines=1, probing_lines=2, keep=["key"]))
     for doc_id, text in rows:
         lines = (text or "").split("\n")
         kept = [line for line in lines if key(line) is None or len(holders[key(line)]) < 5 or doc_id == max(holders[key(line)])]
