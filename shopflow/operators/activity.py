@@ -175,21 +175,23 @@ def device_retention(startups: DataFrame, offsets=(1, 3, 7)) -> DataFrame:
     Joins each device's first day to its distinct active days on the device
     id; a device contributes at most one row per active day, so even the
     busiest device adds only a few rows.  Output ``first_date, new_devices``
-    and ``day_<k>`` counts with ``rate_<k>`` shares.
+    and ``day_<k>`` counts with ``rate_<k>`` shares, null for days after the
+    last launch of all, which are not known yet.
     """
     days = startups.select("mid", "log_date").distinct()
+    last_day = startups.agg(F.max("log_date")).scalar()
     first = days.groupBy("mid").agg(F.min("log_date").alias("first_date"))
     joined = days.join(first, "mid").withColumn("_age", F.datediff("log_date", "first_date"))
     counts = joined.groupBy("first_date").agg(
         F.count_if(F.col("_age") == 0).alias("new_devices"),
         *[F.count_if(F.col("_age") == k).alias(f"day_{k}") for k in offsets],
-    )
+    ).withColumn("_last", last_day)
     rates = [
         F.round(F.col(f"day_{k}") / F.col("new_devices"), 4).alias(f"rate_{k}") for k in offsets
     ]
-    return counts.select(
+    known = counts.select(
         "first_date",
         F.col("new_devices").cast("long").alias("new_devices"),
-        *[F.col(f"day_{k}").cast("long").alias(f"day_{k}") for k in offsets],
-        *rates,
+        *[F.when(F.date_add("first_date", k) <= F.col("_last"), F.col(f"day_{k}")).alias(f"day_{k}") for k in offsets],
     )
+    return known.select("*", *rates)

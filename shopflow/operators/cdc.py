@@ -137,60 +137,58 @@ def order_images(entries: DataFrame, fields=ORDER_FIELDS) -> DataFrame:
     return rows.select("entry_id", "pos", "change_time", *cols)
 
 
-def shape_orders(images: DataFrame) -> DataFrame:
-    """Type order images (phone already masked): the published order columns."""
+def shape_orders(images: DataFrame, keep=()) -> DataFrame:
+    """Type order images (phone already masked): the published order columns, then those in ``keep``.
+
+    Images read with fewer fields give the columns that these fields allow.
+    """
     create_time = F.col("create_time")
     day_part = F.split_part(create_time, F.lit(" "), F.lit(1))
     time_part = F.split_part(create_time, F.lit(" "), F.lit(2))
-    return images.select(
-        "id",
-        "user_id",
-        "province_id",
-        "consignee",
-        "consignee_tel",
-        "order_status",
-        "payment_way",
-        "delivery_address",
-        "create_time",
-        F.col("total_amount").try_cast(MONEY).alias("total_amount"),
+    typed = {"total_amount": F.col("total_amount").try_cast(MONEY).alias("total_amount")}
+    dated = [
         F.try_to_date(day_part, "yyyy-MM-dd").alias("create_date"),
         F.when(time_part != F.lit(""), F.substring(time_part, 1, 2)).alias("create_hour"),
+    ]
+    return images.select(
+        *[typed.get(f, F.col(f)) for f in ORDER_FIELDS if f in images.columns],
+        *(dated if "create_time" in images.columns else []),
         F.col("change_time").alias("ingest_ts"),
+        *keep,
     )
 
 
-def parse_orders(entries: DataFrame) -> DataFrame:
+def parse_orders(entries: DataFrame, fields=ORDER_FIELDS) -> DataFrame:
     """Typed orders, one per id: the insert with the largest ``(entry_id, pos)`` wins.
 
-    The phone is masked before the reduction, so no unmasked value crosses
-    the shuffle.
+    Only ``fields`` (which hold ``id``) are read and shuffled.  The phone is masked
+    before the reduction, so no unmasked value crosses the shuffle.
     """
-    return shape_orders(_latest_by_id(order_images(entries)))
+    return shape_orders(_latest_by_id(order_images(entries, fields)))
+
 
+def order_table_rows(images: DataFrame) -> DataFrame:
+    """Typed orders of :func:`order_images`, one per id, with ``_entry_id, _pos`` of the deciding insert for later merges."""
+    return shape_orders(_latest_by_id(images), [F.col("entry_id").alias("_entry_id"), F.col("pos").alias("_pos")])
 
-def line_images(entries: DataFrame) -> DataFrame:
+
+def line_images(entries: DataFrame, fields=LINE_FIELDS) -> DataFrame:
     rows = change_rows(entries, [LINE_TABLE], ["INSERT"])
-    return rows.select(
-        "entry_id", "pos", "change_time", *[image_value(F.col("after"), f).alias(f) for f in LINE_FIELDS]
-    )
+    return rows.select("entry_id", "pos", "change_time", *[image_value(F.col("after"), f).alias(f) for f in fields])
 
 
 def shape_lines(images: DataFrame) -> DataFrame:
-    return images.select(
-        "id",
-        "order_id",
-        "sku_id",
-        "sku_name",
-        "img_url",
-        F.col("order_price").try_cast(MONEY).alias("order_price"),
-        F.col("sku_num").try_cast("int").alias("sku_num"),
-        F.col("change_time").alias("ingest_ts"),
-    )
+    typed = {
+        "order_price": F.col("order_price").try_cast(MONEY).alias("order_price"),
+        "sku_num": F.col("sku_num").try_cast("int").alias("sku_num"),
+    }
+    columns = [typed.get(f, F.col(f)) for f in LINE_FIELDS if f in images.columns]
+    return images.select(*columns, F.col("change_time").alias("ingest_ts"))
 
 
-def parse_order_lines(entries: DataFrame) -> DataFrame:
-    """Typed order lines, one per line id, the insert with the largest ``(entry_id, pos)`` winning."""
-    return shape_lines(_latest_by_id(line_images(entries)))
+def parse_order_lines(entries: DataFrame, fields=LINE_FIELDS) -> DataFrame:
+    """Typed order lines with ``fields``, one per line id, the insert with the largest ``(entry_id, pos)`` winning."""
+    return shape_lines(_latest_by_id(line_images(entries, fields)))
 
 
 def parse_user_changes(entries: DataFrame) -> DataFrame:

@@ -117,10 +117,10 @@ def has_device(mid: Column) -> Column:
     return mid.isNotNull() & (F.length(mid) > 0)
 
 
-def startup_candidates(raw: DataFrame, fields=STARTUP_FIELDS) -> DataFrame:
-    """Valid startup logs, each seq once, with their text fields, ts and calendar fields."""
-    df = _decoded(raw, fields).where(F.col("valid") & (F.col("_type") == F.lit(STARTUP)))
-    return with_calendar(df.select("seq", "ts", *fields)).distinct()
+def startup_launches(raw: DataFrame, fields=STARTUP_FIELDS) -> DataFrame:
+    """Startup logs of a device as they came, replayed messages repeated, for jobs that copies do not affect."""
+    df = _decoded(raw, fields).where(F.col("valid") & (F.col("_type") == F.lit(STARTUP)) & has_device(F.col("mid")))
+    return with_calendar(df.select("seq", "ts", *fields))
 
 
 def event_candidates(raw: DataFrame, fields=EVENT_FIELDS) -> DataFrame:
@@ -133,7 +133,7 @@ def event_candidates(raw: DataFrame, fields=EVENT_FIELDS) -> DataFrame:
 
 def startup_logs(raw: DataFrame, fields=STARTUP_FIELDS) -> DataFrame:
     """Startup logs of a device: ``seq, ts, <fields>, log_date, log_hour``."""
-    return startup_candidates(raw, fields).where(has_device(F.col("mid")))
+    return startup_launches(raw, fields).distinct()
 
 
 def event_logs(raw: DataFrame, fields=EVENT_FIELDS) -> DataFrame:

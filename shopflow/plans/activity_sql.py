@@ -139,10 +139,15 @@ c AS (
   SELECT first_date, count(*) FILTER (WHERE age = 0) AS n, count(*) FILTER (WHERE age = 1) AS d1,
          count(*) FILTER (WHERE age = 3) AS d3, count(*) FILTER (WHERE age = 7) AS d7
   FROM aged GROUP BY first_date
+),
+known AS (
+  SELECT first_date, n, CASE WHEN first_date + 1 <= last_day THEN d1 END AS d1,
+         CASE WHEN first_date + 3 <= last_day THEN d3 END AS d3, CASE WHEN first_date + 7 <= last_day THEN d7 END AS d7
+  FROM c, (SELECT max(log_date) AS last_day FROM days)
 )
 SELECT first_date, CAST(n AS BIGINT) AS new_devices, CAST(d1 AS BIGINT) AS day_1, CAST(d3 AS BIGINT) AS day_3,
        CAST(d7 AS BIGINT) AS day_7, round(d1 / n, 4) AS rate_1, round(d3 / n, 4) AS rate_3, round(d7 / n, 4) AS rate_7
-FROM c"""
+FROM known"""
 
 STATEMENTS = {
     "device_retention": DEVICE_RETENTION_SQL,

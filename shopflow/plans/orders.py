@@ -14,18 +14,21 @@ from shopflow.sources import tables
 
 REPORT_DATE = "2024-05-08"
 AS_OF_DATE = "2024-05-15"
+# What the reports on order value read of an order, and the sku ranking of a line.
+VALUE_FIELDS = ("id", "create_time", "total_amount")
+QUANTITY_FIELDS = ("id", "order_id", "sku_id", "sku_num")
 
 
 def _entries(spark: SparkSession, folder: str) -> DataFrame:
     return tables.cdc_entries(spark, folder)
 
 
-def orders(spark: SparkSession, folder: str) -> DataFrame:
-    return cdc.parse_orders(_entries(spark, folder))
+def orders(spark: SparkSession, folder: str, fields=cdc.ORDER_FIELDS) -> DataFrame:
+    return cdc.parse_orders(_entries(spark, folder), fields)
 
 
-def lines(spark: SparkSession, folder: str) -> DataFrame:
-    return cdc.parse_order_lines(_entries(spark, folder))
+def lines(spark: SparkSession, folder: str, fields=cdc.LINE_FIELDS) -> DataFrame:
+    return cdc.parse_order_lines(_entries(spark, folder), fields)
 
 
 def cdc_route_flatten(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,32 +58,32 @@ def order_current_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def gmv_total(spark: SparkSession, folder: str, date: str = REPORT_DATE) -> DataFrame:
     """Order amount created on ``date``."""
-    return revenue.gmv_total(orders(spark, folder), date)
+    return revenue.gmv_total(orders(spark, folder, VALUE_FIELDS), date)
 
 
 def gmv_hourly(spark: SparkSession, folder: str, date: str = REPORT_DATE) -> DataFrame:
     """Order amount of ``date`` by creation hour."""
-    return revenue.gmv_hourly(orders(spark, folder), date)
+    return revenue.gmv_hourly(orders(spark, folder, VALUE_FIELDS), date)
 
 
 def gmv_hour_comparison(spark: SparkSession, folder: str, date: str = REPORT_DATE) -> DataFrame:
     """24 hourly order amounts for ``date`` and the day before."""
-    return revenue.gmv_hour_comparison(orders(spark, folder), date)
+    return revenue.gmv_hour_comparison(orders(spark, folder, VALUE_FIELDS), date)
 
 
 def sales_by_province(spark: SparkSession, folder: str, date: str = REPORT_DATE) -> DataFrame:
     """Order count and amount per province on ``date``."""
-    return revenue.sales_by_province(orders(spark, folder), tables.provinces(spark, folder), date)
+    return revenue.sales_by_province(orders(spark, folder, (*VALUE_FIELDS, "province_id")), tables.provinces(spark, folder), date)
 
 
 def approx_order_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated median, p90 and p99 order amount per creation day."""
-    return revenue.amount_quantiles(orders(spark, folder))
+    return revenue.amount_quantiles(orders(spark, folder, VALUE_FIELDS))
 
 
 def approx_top_skus(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's ten most ordered skus by quantity."""
-    return revenue.top_skus(lines(spark, folder), orders(spark, folder))
+    return revenue.top_skus(lines(spark, folder, QUANTITY_FIELDS), orders(spark, folder, ("id", "create_time")))
 
 
 def order_line_full_outer(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +98,7 @@ def order_line_interval_join(spark: SparkSession, folder: str, ttl_seconds: int
 
 def orders_with_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Orders that have at least one line."""
-    return sales.orders_with_lines(orders(spark, folder), lines(spark, folder))
+    return sales.orders_with_lines(orders(spark, folder, VALUE_FIELDS), lines(spark, folder, ("id", "order_id")))
 
 
 def user_latest_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,14 +76,6 @@ def daily_partition_scan(spark: SparkSession, folder: str, date: str = REPORT_DA
     return day.select("mid", "log_date", "uid", "appid", "area", "os", "ch", "vs", "log_hour", "ts")
 
 
-def _order_table_rows(entries: DataFrame) -> DataFrame:
-    """Order images reduced per id, with the deciding entry's position kept for later merges."""
-    images = cdc.order_images(entries)
-    latest = store.latest_per_key(images, ["id"], ["entry_id", "pos"])
-    shaped = cdc.shape_orders(latest)
-    return shaped.join(latest.select("id", F.col("entry_id").alias("_entry_id"), F.col("pos").alias("_pos")), "id")
-
-
 def order_batch_upsert(spark: SparkSession, folder: str, cut=None) -> DataFrame:
     """Store orders up to entry ``cut``, apply the rest as one batch twice, read the table back.
 
@@ -97,8 +89,8 @@ def order_batch_upsert(spark: SparkSession, folder: str, cut=None) -> DataFrame:
     else:
         cut_col = F.lit(int(cut))
     path = f"{new_run_dir(spark, 'orders')}/orders"
-    before = _order_table_rows(entries.where(F.col("entry_id") <= cut_col))
-    after = _order_table_rows(entries.where(F.col("entry_id") > cut_col))
+    before = cdc.order_table_rows(cdc.order_images(entries.where(F.col("entry_id") <= cut_col)))
+    after = cdc.order_table_rows(cdc.order_images(entries.where(F.col("entry_id") > cut_col)))
     store.upsert(spark, before, path, ["id"], "create_date", ["_entry_id", "_pos"])
     for _ in range(2):
         store.upsert(spark, after, path, ["id"], "create_date", ["_entry_id", "_pos"])
