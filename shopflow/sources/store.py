@@ -7,15 +7,21 @@ and overwrite the same files in one job.  Per key the row with the largest
 ordering columns wins, so replaying a batch, or a late batch carrying older
 rows, leaves the table unchanged.  A swap that was cut short is finished from
 the staged rows before the next batch is merged.  A partition whose last row goes
-keeps one marker row with an empty key, which readers leave out.  One writer per
+keeps one marker row with an empty key, which readers leave out; a new table gets
+one as well, so that it can be read before its first row comes.  One writer per
 table is assumed.
+
+Tables that only grow take each batch once, in partitions of its own
+(:func:`append_batch`), and their readers reduce copies.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -38,16 +44,25 @@ def read_partition(spark: SparkSession, path: str, partition_col: str, value) ->
     return read_stored(spark, path).where(F.col(partition_col) == F.lit(value).cast("date"))
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+def write_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     """Replace exactly the partitions present in ``df``; other partitions stay."""
+    if not table_exists(df.sparkSession, path):
+        fields = StructType([df.schema[c] for c in partition_cols])
+        start = [_dt.date(1970, 1, 1) if isinstance(f.dataType, DateType) else 0 for f in fields]
+        df = df.unionByName(df.sparkSession.createDataFrame([tuple(start)], fields), allowMissingColumns=True)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(*partition_cols)
         .parquet(path)
     )
 
 
+def append_batch(df: DataFrame, path: str, partition_col: str, batch_id: int) -> None:
+    """Add one batch's rows; writing the batch again replaces them.  The first column may not be null."""
+    write_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("long")), path, partition_col, "batch_id")
+
+
 def latest_per_key(rows: DataFrame, key_cols, order_cols) -> DataFrame:
     """Per key the row with the largest ``order_cols``; map-side combined before the shuffle."""
     payload = [c for c in rows.columns if c not in key_cols]
@@ -104,8 +119,7 @@ def upsert(
     if table_exists(spark, staging) and not (left := spark.read.parquet(staging)).isEmpty():
         write_partitions(left, path, partition_col)
     if not table_exists(spark, path):
-        if not batch.isEmpty():
-            write_partitions(reduce(batch), path, partition_col)
+        write_partitions(reduce(batch), path, partition_col)
         return
     stored = read_stored(spark, path).select(*batch.columns)
     keys = batch.select(*key_cols).distinct()

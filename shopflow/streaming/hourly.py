@@ -1,8 +1,8 @@
 """Hourly counts that close once late rows stop, as streaming jobs.
 
 Each batch keeps its on-time rows (see :mod:`shopflow.streaming.state`),
-stores them per hour keyed by their feed identity (so a replay adds
-nothing), and records the batch's largest event time.  An hour is final
+stores them once in partitions of its own (a replay replaces them, and
+copies of a row are reduced when an hour closes), and records the batch's largest event time.  An hour is final
 once the largest event time seen, minus the delay, has passed the hour's
 end: any row for it arriving later would be late.  Final hours are written
 once to the output table; :func:`close_all` closes the rest when a finite
@@ -33,11 +33,10 @@ def _hour_start(t_ms: F.Column) -> F.Column:
 class HourlySpec:
     """What an hourly job keeps and how it aggregates a closed hour."""
 
-    def __init__(self, order_cols, key_cols, aggregate, keys_move):
+    def __init__(self, order_cols, key_cols, aggregate):
         self.order_cols = list(order_cols)
         self.key_cols = list(key_cols)
         self.aggregate = aggregate
-        self.keys_move = keys_move
 
 
 def _max_seen(spark: SparkSession, out: str):
@@ -53,7 +52,7 @@ def hourly_batch(spark: SparkSession, rows: DataFrame, batch_id: int, out: str,
     carried = _max_seen(spark, out)
     kept = keep_on_time(rows, spec.order_cols, "t_ms", delay_ms, carried)
     kept = kept.withColumn("hour_start", _hour_start(F.col("t_ms"))).withColumn("day", utc_date_of_ms(F.col("t_ms")))
-    store.upsert(spark, kept, f"{out}/kept", spec.key_cols, "day", spec.order_cols, keys_move=spec.keys_move)
+    store.append_batch(kept, f"{out}/kept", "day", batch_id)
     maxima = rows.agg(F.max("t_ms").alias("t_max")).where(F.col("t_max").isNotNull())
     (
         maxima.withColumn("batch_id", F.lit(batch_id))
@@ -70,20 +69,21 @@ def hourly_batch(spark: SparkSession, rows: DataFrame, batch_id: int, out: str,
 
 def close_hours(spark: SparkSession, out: str, spec: HourlySpec, limit_ms=None) -> None:
     """Write the aggregates of hours ending at or before ``limit_ms`` that are not written yet."""
-    if not store.table_exists(spark, f"{out}/kept"):
-        return
     kept = store.read_stored(spark, f"{out}/kept")
-    if limit_ms is not None:
-        end_ms = F.unix_millis(F.col("hour_start")) + F.lit(HOUR_MS)
-        kept = kept.where(end_ms <= limit_ms)
-    done_path = f"{out}/hours"
+    done_path, done = f"{out}/hours", None
     if store.table_exists(spark, done_path):
-        done = spark.read.parquet(done_path).select("hour_start")
+        done = store.read_stored(spark, done_path).select("hour_start")
         # Hours close in time order and kept rows always lie in open hours, so
         # only days from the last written hour on can hold unwritten rows.
         last = done.agg(F.max("hour_start").alias("h")).scalar()
         recent = F.col("day") >= utc_date_of_ms(F.unix_millis(last))
-        kept = kept.where(last.isNull() | recent).join(done, "hour_start", "left_anti")
+        kept = kept.where(last.isNull() | recent)
+    # A later version of a row can lie in another hour, so versions are reduced before hours are chosen.
+    kept = store.latest_per_key(kept, spec.key_cols, spec.order_cols)
+    if done is not None:
+        kept = kept.join(done, "hour_start", "left_anti")
+    if limit_ms is not None:
+        kept = kept.where(F.unix_millis(F.col("hour_start")) + F.lit(HOUR_MS) <= limit_ms)
     closed = spec.aggregate(kept).withColumn("day", utc_date_of_ms(F.unix_millis(F.col("hour_start"))))
     store.upsert(spark, closed, done_path, ["hour_start"], "day", ["hour_start"], keys_move=False)
 
@@ -94,7 +94,7 @@ def close_all(spark: SparkSession, out: str, spec: HourlySpec) -> None:
 
 
 def read_hours(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/hours").drop("day")
+    return store.read_stored(spark, f"{out}/hours").drop("day")
 
 
 # Coupon claims per hour ----------------------------------------------------------------
@@ -109,8 +109,7 @@ def _claims_aggregate(kept: DataFrame) -> DataFrame:
     )
 
 
-# A message's hour never changes; an order's can, when a later insert rewrites its creation time.
-CLAIMS = HourlySpec(["seq"], ["seq"], _claims_aggregate, keys_move=False)
+CLAIMS = HourlySpec(["seq"], ["seq"], _claims_aggregate)
 CLAIMS_DELAY_MS = 10 * 60 * 1000
 
 
@@ -147,7 +146,7 @@ def _gmv_aggregate(kept: DataFrame) -> DataFrame:
     )
 
 
-GMV = HourlySpec(["entry_id", "pos"], ["id"], _gmv_aggregate, keys_move=True)
+GMV = HourlySpec(["entry_id", "pos"], ["id"], _gmv_aggregate)
 GMV_DELAY_MS = 2 * 3_600_000
 
 
