@@ -204,35 +204,64 @@ def parse_user_changes(entries: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def order_current_state(entries: DataFrame) -> DataFrame:
-    """Current orders after applying inserts, updates and deletes in feed order.
+STATE_FIELDS = ("user_id", "order_status", "operate_time", "province_id", "total_amount")
+
+
+def order_changes(entries: DataFrame) -> DataFrame:
+    """Inserts, updates and deletes of orders as ``id, last, applied``.
 
-    The last change per id decides; ids whose last change is a delete are
-    absent.  ``changes`` counts the id's distinct change rows.
+    ``last`` is the change, led by its feed position; ``applied`` lists that position.
     """
     rows = change_rows(entries, [ORDER_TABLE], ["INSERT", "UPDATE", "DELETE"])
     image = F.when(F.col("op") == F.lit("DELETE"), F.col("before")).otherwise(F.col("after"))
-    fields = ("id", "user_id", "order_status", "operate_time", "province_id", "total_amount")
-    narrow = rows.select(
-        "entry_id",
-        "pos",
-        "op",
-        "change_time",
-        *[image_value(F.col("after"), f).alias(f) for f in fields if f != "id"],
+    fields = [image_value(F.col("after"), f).alias(f) for f in STATE_FIELDS]
+    return rows.select(
         image_value(image, "id").alias("id"),
-    ).distinct()
-    payload = F.struct("op", "change_time", *[f for f in fields if f != "id"])
-    state = narrow.groupBy("id").agg(
-        F.max_by(payload, F.struct("entry_id", "pos")).alias("_last"),
-        F.count("*").alias("changes"),
+        F.struct("entry_id", "pos", "op", "change_time", *fields).alias("last"),
+        F.array(F.struct("entry_id", "pos")).alias("applied"),
+    )
+
+
+def merge_order_changes(changes: DataFrame, *keys: str) -> DataFrame:
+    """Per ``id`` (and ``keys``) the last change and the positions of all, each once.
+
+    An order has a handful of changes, so the positions stay few; they tell a
+    redelivered change from a new one in whatever batch it comes.
+    """
+    return changes.groupBy("id", *keys).agg(
+        F.max("last").alias("last"), F.array_distinct(F.flatten(F.collect_set("applied"))).alias("applied")
     )
-    return state.where(F.col("_last.op") != F.lit("DELETE")).select(
+
+
+def current_orders(merged: DataFrame) -> DataFrame:
+    """Orders of :func:`merge_order_changes` whose last change is not a delete; ``changes`` counts them."""
+    return merged.where(F.col("last.op") != F.lit("DELETE")).select(
         "id",
-        F.col("_last.user_id").alias("user_id"),
-        F.col("_last.order_status").alias("order_status"),
-        F.col("_last.operate_time").alias("operate_time"),
-        F.col("_last.province_id").alias("province_id"),
-        F.col("_last.total_amount").try_cast(MONEY).alias("total_amount"),
-        "changes",
-        F.col("_last.change_time").alias("last_change_time"),
+        "last.user_id",
+        "last.order_status",
+        "last.operate_time",
+        "last.province_id",
+        F.col("last.total_amount").try_cast(MONEY).alias("total_amount"),
+        F.size("applied").cast("long").alias("changes"),
+        F.col("last.change_time").alias("last_change_time"),
+    )
+
+
+def order_current_state(entries: DataFrame) -> DataFrame:
+    """Current orders after applying inserts, updates and deletes in feed order."""
+    return current_orders(merge_order_changes(order_changes(entries)))
+
+
+def order_rejects(images: DataFrame) -> DataFrame:
+    """Order inserts with a value that cannot be read: ``entry_id, pos, reason``.
+
+    Only those without an id are kept out of the order table; the others are
+    there with a null in place of the value.
+    """
+    day = F.try_to_date(F.split_part("create_time", F.lit(" "), F.lit(1)), "yyyy-MM-dd")
+    reason = (
+        F.when(F.col("id").isNull(), "no_id")
+        .when(F.col("create_time").isNotNull() & day.isNull(), "bad_create_time")
+        .when(F.col("total_amount").isNotNull() & F.col("total_amount").try_cast(MONEY).isNull(), "bad_amount")
     )
+    return images.select("entry_id", "pos", reason.alias("reason")).where(F.col("reason").isNotNull()).distinct()

@@ -51,11 +51,6 @@ def user_change_parse(spark: SparkSession, folder: str) -> DataFrame:
     return cdc.parse_user_changes(_entries(spark, folder))
 
 
-def order_current_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Current orders after all inserts, updates and deletes."""
-    return cdc.order_current_state(_entries(spark, folder))
-
-
 def gmv_total(spark: SparkSession, folder: str, date: str = REPORT_DATE) -> DataFrame:
     """Order amount created on ``date``."""
     return revenue.gmv_total(orders(spark, folder, VALUE_FIELDS), date)

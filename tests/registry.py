@@ -23,7 +23,7 @@ JOBS = {
     "order_batch_upsert": sinks.order_batch_upsert,
     "order_detail_parse": orders.order_detail_parse,
     "user_change_parse": orders.user_change_parse,
-    "order_current_state": orders.order_current_state,
+    "order_current_state": streams.order_current_state,
     "gmv_total": orders.gmv_total,
     "gmv_hourly": orders.gmv_hourly,
     "gmv_hour_comparison": orders.gmv_hour_comparison,

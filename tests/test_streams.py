@@ -92,8 +92,7 @@ def test_orders_and_users_stream_equal_batch(spark, small_folder, entries_path,
 
 def test_sale_detail_stream_equals_batch(spark, small_folder, entries_path, scratch):
     snapshot = tables.user_snapshot(spark, small_folder)
-    _run(orders.start_users(spark, entries_path, scratch, f"{scratch}/ck_u", max_files=1))
-    _run(orders.start_sale_detail(spark, entries_path, snapshot, scratch, scratch, f"{scratch}/ck_s", max_files=1))
+    _run(orders.start_sale_detail(spark, entries_path, snapshot, scratch, f"{scratch}/ck", max_files=1))
     entries = tables.cdc_entries(spark, small_folder)
     want = sales.sale_detail_rows(
         cdc.parse_orders(entries), cdc.parse_order_lines(entries), cdc.parse_user_changes(entries), snapshot
@@ -149,6 +148,82 @@ def test_routing_streams_equal_batch(spark, small_folder, logs_path, entries_pat
     assert spark_rows(msgs.distinct()) == spark_rows(cdc_ops.route_and_flatten(tables.cdc_entries(spark, small_folder)))
 
 
+def test_reinserted_orders_and_late_user_changes_correct_sale_rows(spark, small_folder, scratch):
+    from builders import entries_df, insert, line_image, order_image, user_image
+
+    # Made-up feed: order 1 is inserted again 1000 s later, buyer 901 changes in the second of the join.
+    batches = [
+        [
+            insert(1, "2024-05-08 10:00:00", "order_info", order_image("1", "2024-05-08 10:00:00", user_id="900")),
+            insert(2, "2024-05-08 10:00:05", "order_detail", line_image("11", "1")),
+            insert(3, "2024-05-08 10:00:10", "order_info", order_image("2", "2024-05-08 10:00:10", user_id="901")),
+            insert(4, "2024-05-08 10:00:10", "order_detail", line_image("21", "2")),
+        ],
+        [insert(5, "2024-05-08 10:00:10", "user_info", user_image("901", gender="F", level="4"))],
+        [insert(6, "2024-05-08 10:16:40", "order_info", order_image("1", "2024-05-08 10:00:00", user_id="900"))],
+    ]
+    snapshot = tables.user_snapshot(spark, small_folder)
+    seen = []
+    for bid, entries in enumerate(batches):
+        for _ in range(2):
+            orders.sale_batch(spark, entries_df(spark, entries), bid, snapshot, scratch, 100, 4)
+        seen.append(sorted((r.order_detail_id, r.user_level if r.order_id == "2" else None) for r in orders.read_sale_detail(spark, scratch).collect()))
+    assert [len(rows) for rows in seen] == [2, 2, 1]
+    assert seen[1][1] == seen[2][0] == ("21", "4")
+
+
+def test_order_state_holds_deletes_and_counts_changes_once(spark, scratch):
+    from builders import entries_df, entry, insert, order_image
+
+    first, paid = order_image("1", "2024-05-08 10:00:00"), order_image("1", "2024-05-08 10:00:00", status="PAID")
+    created = insert(1, "2024-05-08 10:00:00", "order_info", first, order_image("2", "2024-05-08 10:00:00"))
+    update = entry(2, "2024-05-08 10:01:00", "order_info", "UPDATE", [(first, paid)])
+    delete = entry(3, "2024-05-08 10:02:00", "order_info", "DELETE", [(order_image("2", "2024-05-08 10:00:00"), [])])
+    for batch in ([created], [update, created], [delete], [created, update]):
+        orders.order_state_batch(spark, entries_df(spark, batch), scratch, 4)
+    assert [(r.id, r.order_status, r.changes) for r in orders.read_order_state(spark, scratch).collect()] == [("1", "PAID", 2)]
+
+
+def test_unreadable_order_values_are_noted(spark, scratch):
+    from builders import entries_df, insert, order_image
+
+    day = "2024-05-08 10:00:00"
+    images = [order_image(None, day), order_image(None, day), order_image("1", "soon"), order_image("2", day, amount="much"), order_image("3", day)]
+    orders.order_batch(spark, entries_df(spark, [insert(1, day, "order_info", *images)]), 0, scratch)
+    assert sorted(r.id for r in orders.read_orders(spark, scratch).collect()) == ["1", "2", "3"]
+    rejects = spark.read.parquet(f"{scratch}/order_rejects").collect()
+    assert sorted((r.pos, r.reason) for r in rejects) == [(0, "no_id"), (1, "no_id"), (2, "bad_create_time"), (3, "bad_amount")]
+
+
+def test_messages_of_an_earlier_batch_are_not_written_again(spark, scratch):
+    from builders import entries_df, event, insert, logs_df, order_image, startup
+    from shopflow.streaming import ingest
+
+    # Made-up messages; the second batch brings the first ones again.
+    rows = [(1, "2024-05-01 00:00:01.000", startup("m")), (2, "2024-05-01 00:00:02.000", event("m", "coupon")), (3, "2024-05-01 00:00:03.000", "{")]
+    more = [(4, "2024-05-01 00:00:04.000", startup("n"))]
+    for bid, batch in ((0, rows), (1, rows + more), (1, rows + more)):
+        ingest.route_log_batch(logs_df(spark, batch), bid, f"{scratch}/logs")
+    assert sorted(r.seq for r in ingest.read_messages(spark, f"{scratch}/logs").collect()) == [1, 2, 4]
+    assert spark.read.text(f"{scratch}/logs/archive").count() == 3
+    assert [r.seq for r in spark.read.parquet(f"{scratch}/logs/rejects").collect()] == [3]
+    entry = insert(1, "2024-05-08 10:00:00", "order_info", order_image("1", "2024-05-08 10:00:00"))
+    for bid in range(2):
+        ingest.route_change_batch(entries_df(spark, [entry]), bid, f"{scratch}/changes")
+    assert ingest.read_changes(spark, f"{scratch}/changes").count() == 1
+
+
+def test_jobs_without_matching_rows_give_empty_tables(spark, small_folder, scratch):
+    none = tables.app_logs(spark, small_folder).limit(0)
+    devices.device_day_batch(spark, none, 0, f"{scratch}/d")
+    assert devices.read_device_days(spark, f"{scratch}/d").count() == devices.read_hourly(spark, f"{scratch}/d").count() == 0
+    alerts.alert_batch(spark, none, 0, f"{scratch}/a", 300_000, 30_000, 3)
+    assert alerts.read_alerts(spark, f"{scratch}/a").count() == 0
+    hourly.hourly_batch(spark, hourly.claim_rows(none), 0, f"{scratch}/h", hourly.CLAIMS, 1000)
+    hourly.close_all(spark, f"{scratch}/h", hourly.CLAIMS)
+    assert hourly.read_hours(spark, f"{scratch}/h").count() == 0
+
+
 def test_late_earlier_launch_replaces_the_stored_one(spark, scratch):
     from builders import logs_df, startup
 
