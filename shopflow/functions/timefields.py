@@ -6,6 +6,8 @@ depend on the session's time zone.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
 
 
+def today() -> str:
+    """The current UTC date as text."""
+    return _dt.datetime.now(_dt.timezone.utc).date().isoformat()
+
+
 def epoch_ms(ts: Column) -> Column:
     """A timestamp as epoch milliseconds."""
     return F.unix_millis(ts)

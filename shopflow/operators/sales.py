@@ -293,11 +293,3 @@ def buyer_demographics(sales: DataFrame) -> DataFrame:
         F.count("*").alias("lines"),
         F.sum("sku_price").cast(AMOUNT_SUM).alias("amount"),
     )
-
-
-def latest_documents(docs: DataFrame, id_col: str, order_col: str) -> DataFrame:
-    """Per non-null document id the last written row; rows without id are all kept."""
-    with_id = docs.where(F.col(id_col).isNotNull())
-    w = Window.partitionBy(id_col).orderBy(F.desc(order_col))
-    last = with_id.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-    return last.unionByName(docs.where(F.col(id_col).isNull()))

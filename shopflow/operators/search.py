@@ -22,19 +22,27 @@ B = 0.75
 SCORE_DECIMALS = 6
 
 
-def row_terms(rows: DataFrame, id_col: str, scope_col: str, text_col: str) -> DataFrame:
-    """Per row and distinct token: ``id, scope, token, tf, len`` (len = the row's token count)."""
+def row_terms(rows: DataFrame, id_col: str, scope_col: str, text_col: str, copies: str | None = None) -> DataFrame:
+    """Per row and distinct token: ``id, scope, token, tf, len, copies``.
+
+    ``len`` is the row's token count; the column ``copies`` tells how many texts the row stands for.
+    """
     toks = rows.select(
-        F.col(id_col).alias("id"), F.col(scope_col).alias("scope"), tokens(F.col(text_col)).alias("_t")
+        F.col(id_col).alias("id"),
+        F.col(scope_col).alias("scope"),
+        (F.col(copies) if copies else F.lit(1)).alias("copies"),
+        tokens(F.col(text_col)).alias("_t"),
     )
-    flat = toks.select("id", "scope", F.size("_t").alias("len"), F.explode("_t").alias("token"))
-    return flat.groupBy("id", "scope", "token", "len").agg(F.count("*").alias("tf"))
+    flat = toks.select("id", "scope", "copies", F.size("_t").alias("len"), F.explode("_t").alias("token"))
+    return flat.groupBy("id", "scope", "token", "len", "copies").agg(F.count("*").alias("tf"))
 
 
-def corpus_stats(rows: DataFrame, scope_col: str, text_col: str) -> DataFrame:
-    """Per scope: ``docs``, the row count, and ``avglen``, their mean token count."""
+def corpus_stats(rows: DataFrame, scope_col: str, text_col: str, copies: str | None = None) -> DataFrame:
+    """Per scope: ``docs``, the number of texts, and ``avglen``, their mean token count."""
+    length, weight = F.size(tokens(F.col(text_col))), F.col(copies) if copies else F.lit(1)
+    known = F.when(length.isNotNull(), weight)
     return rows.groupBy(F.col(scope_col).alias("scope")).agg(
-        F.count("*").alias("docs"), F.avg(F.size(tokens(F.col(text_col)))).alias("avglen")
+        F.sum(weight).alias("docs"), (F.sum(known * length) / F.sum(known)).alias("avglen")
     )
 
 
@@ -55,7 +63,7 @@ def score_matches(queries: DataFrame, terms: DataFrame, stats: DataFrame) -> Dat
     q = queries.select("qid", "scope", F.explode(F.array_distinct("kw")).alias("token")).distinct()
     used = q.select("scope", "token").distinct()
     hit_terms = terms.join(used, ["scope", "token"], "left_semi")
-    dfreq = hit_terms.groupBy("scope", "token").agg(F.count("*").alias("doc_freq"))
+    dfreq = hit_terms.groupBy("scope", "token").agg(F.sum("copies").alias("doc_freq"))
     pairs = q.join(hit_terms, ["scope", "token"]).join(dfreq, ["scope", "token"]).join(stats, "scope")
     contrib = _bm25(F.col("tf"), F.col("len"), F.col("doc_freq"), F.col("docs"), F.col("avglen"))
     scored = pairs.groupBy("qid", "id").agg(F.sum(contrib).alias("score"))

@@ -1,7 +1,8 @@
 """Order, order-line, user and sale jobs over the raw change feed.
 
 Each function takes the session and the folder that holds the tables, plus
-the job's parameters, and returns a DataFrame plan.
+the job's parameters, and returns a DataFrame plan.  A ``date`` of None stands
+for the current UTC day.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.functions.timefields import today
 from shopflow.operators import cdc, revenue, sales
 from shopflow.sources import tables
 
@@ -31,11 +33,6 @@ def lines(spark: SparkSession, folder: str, fields=cdc.LINE_FIELDS) -> DataFrame
     return cdc.parse_order_lines(_entries(spark, folder), fields)
 
 
-def cdc_route_flatten(spark: SparkSession, folder: str) -> DataFrame:
-    """Subscribed change rows as one JSON message each, tagged with their topic."""
-    return cdc.route_and_flatten(_entries(spark, folder))
-
-
 def order_parse_mask(spark: SparkSession, folder: str) -> DataFrame:
     """Typed orders with masked phones, one per order id."""
     return orders(spark, folder)
@@ -51,23 +48,27 @@ def user_change_parse(spark: SparkSession, folder: str) -> DataFrame:
     return cdc.parse_user_changes(_entries(spark, folder))
 
 
-def gmv_total(spark: SparkSession, folder: str, date: str = REPORT_DATE) -> DataFrame:
+def gmv_total(spark: SparkSession, folder: str, date: str | None = REPORT_DATE) -> DataFrame:
     """Order amount created on ``date``."""
+    date = date or today()
     return revenue.gmv_total(orders(spark, folder, VALUE_FIELDS), date)
 
 
-def gmv_hourly(spark: SparkSession, folder: str, date: str = REPORT_DATE) -> DataFrame:
+def gmv_hourly(spark: SparkSession, folder: str, date: str | None = REPORT_DATE) -> DataFrame:
     """Order amount of ``date`` by creation hour."""
+    date = date or today()
     return revenue.gmv_hourly(orders(spark, folder, VALUE_FIELDS), date)
 
 
-def gmv_hour_comparison(spark: SparkSession, folder: str, date: str = REPORT_DATE) -> DataFrame:
+def gmv_hour_comparison(spark: SparkSession, folder: str, date: str | None = REPORT_DATE) -> DataFrame:
     """24 hourly order amounts for ``date`` and the day before."""
+    date = date or today()
     return revenue.gmv_hour_comparison(orders(spark, folder, VALUE_FIELDS), date)
 
 
-def sales_by_province(spark: SparkSession, folder: str, date: str = REPORT_DATE) -> DataFrame:
+def sales_by_province(spark: SparkSession, folder: str, date: str | None = REPORT_DATE) -> DataFrame:
     """Order count and amount per province on ``date``."""
+    date = date or today()
     return revenue.sales_by_province(orders(spark, folder, (*VALUE_FIELDS, "province_id")), tables.provinces(spark, folder), date)
 
 

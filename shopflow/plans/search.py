@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.text import keyword_tokens, tokens
@@ -98,23 +98,29 @@ def _requests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _request_matches(spark: SparkSession, folder: str):
-    """Valid requests, the sale rows of their days, and each (request, row) match with its score."""
+def _request_names(spark: SparkSession, folder: str):
+    """Requests, the sale rows of the valid ones' days, those days' product names, and (request, name) scores.
+
+    Many sales share a product name, so requests are matched with the names of a
+    day, each with its number of sales, and never with the sales themselves.
+    """
     req = _requests(spark, folder)
     ok = req.where("valid")
-    days = ok.select(F.col("scope").alias("dt")).distinct()
-    rows = materialize(sale_detail_rows(spark, folder).join(days, "dt", "left_semi"))
-    terms = search.row_terms(rows, "order_detail_id", "dt", "sku_name")
-    stats = search.corpus_stats(rows, "dt", "sku_name")
+    rows = sale_detail_rows(spark, folder).join(ok.select(F.col("scope").alias("dt")).distinct(), "dt", "left_semi")
+    rows = materialize(rows.select("order_detail_id", "dt", "sku_name", "user_age", "user_gender"))
+    names = materialize(search.match_counts(rows, ["dt", "sku_name"]))
+    terms = search.row_terms(names, "sku_name", "dt", "sku_name", "total")
+    stats = search.corpus_stats(names, "dt", "sku_name", "total")
     scored = search.score_matches(ok.select("qid", "scope", "kw"), terms, stats)
-    return req, rows, scored
+    scored = scored.join(ok.select("qid", F.col("scope").alias("dt")), "qid").withColumnRenamed("id", "sku_name")
+    return req, rows, names, scored
 
 
 def search_request_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged dashboard search answered in one batch."""
-    req, rows, scored = _request_matches(spark, folder)
-    people = rows.select(F.col("order_detail_id").alias("id"), "user_age", "user_gender")
-    counts = search.match_counts(scored.join(people, "id"), ["qid"])
+    req, _rows, names, scored = _request_names(spark, folder)
+    figures = ["total", "_young", "_old", "_male"]
+    counts = scored.join(names, ["dt", "sku_name"]).groupBy("qid").agg(*[F.sum(c).alias(c) for c in figures])
     shares = search.shares_of(counts, ["qid"])
     joined = req.join(shares, "qid", "left")
     ok = F.col("valid")
@@ -130,13 +136,24 @@ def search_request_answers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_request_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The requested page of every valid logged search, tagged with its request id."""
-    req, _rows, scored = _request_matches(spark, folder)
-    ranked = search.rank_matches(scored)
-    pages = req.where("valid").select("qid", "page_no", "page_size")
+    """The requested page of every valid logged search, tagged with its request id.
+
+    Names of one score form a block of ranks.  Only the sales of blocks that reach
+    into the page are fetched and ranked.
+    """
+    req, rows, names, scored = _request_names(spark, folder)
+    scored = materialize(scored)
     first, last = search.page_bounds(F.col("page_no"), F.col("page_size"))
-    on_page = ranked.join(pages, "qid").where(F.col("rank").between(first, last))
-    return on_page.select(
+    blocks = scored.join(names, ["dt", "sku_name"]).groupBy("qid", "score").agg(F.sum("total").alias("_n"))
+    upto = F.sum("_n").over(Window.partitionBy("qid").orderBy(F.desc("score")))
+    pages = req.where("valid").select("qid", first.alias("_first"), last.alias("_last"))
+    blocks = blocks.withColumn("_before", upto - F.col("_n")).join(pages, "qid")
+    blocks = blocks.where((F.col("_before") < F.col("_last")) & (F.col("_before") + F.col("_n") >= F.col("_first")))
+    skipped = F.min("_before").over(Window.partitionBy("qid"))
+    blocks = blocks.select("qid", "score", "_first", "_last", skipped.alias("_skipped"))
+    hits = scored.join(blocks, ["qid", "score"]).join(rows.select("dt", "sku_name", F.col("order_detail_id").alias("id")), ["dt", "sku_name"])
+    ranked = search.rank_matches(hits.drop("dt", "sku_name")).withColumn("rank", F.col("rank") + F.col("_skipped"))
+    return ranked.where(F.col("rank").between(F.col("_first"), F.col("_last"))).select(
         F.col("qid").alias("request_id"), "rank", F.col("id").alias("order_detail_id"), "score"
     )
 
@@ -172,7 +189,7 @@ def faceted_search(
         "len",
         F.posexplode("_tf").alias("_i", "tf"),
     ).where(F.col("tf") > 0)
-    terms = terms.select("id", "scope", "len", "tf", F.element_at(kw, F.col("_i") + 1).alias("token"))
+    terms = terms.select("id", "scope", "len", "tf", F.lit(1).alias("copies"), F.element_at(kw, F.col("_i") + 1).alias("token"))
     queries = search.one_query(spark, lang, keyword)
     scored = search.score_matches(queries, terms, stats)
     matched = toks.where(F.exists("_tf", lambda x: x > 0))

@@ -35,7 +35,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session zone to UTC; dates and hours of the shop are UTC."""
+    """Pin the session zone to UTC, as dates and hours of the shop are, and accept JSON objects that repeat a key."""
+    if spark.conf.get("spark.sql.variant.allowDuplicateKeys") != "true":
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 

@@ -4,7 +4,7 @@
   user_level, birthday`` in one scan split into id ranges, one connection
   per split, instead of one query per looked-up user.
 * :func:`write_batched` writes a DataFrame in batched statements, one commit
-  per batch of rows per task.
+  per task.
 * :func:`query_scalar` and :func:`query_column` run a query whose result is a
   job parameter (a number, or a blacklist column); the result stays a
   DataFrame so it can be joined or used as a scalar subquery.
@@ -70,7 +70,7 @@ def write_batched(
     upper_case_columns: bool = True,
     properties: dict | None = None,
 ) -> None:
-    """Write ``df`` through JDBC in batches of ``batch_size`` rows, one commit per batch.
+    """Write ``df`` through JDBC in statements of ``batch_size`` rows; each task commits once.
 
     Column names are upper-cased by default, as the report database expects.
     """

@@ -113,3 +113,19 @@ def test_single_decode_split_for_events(spark, odd_folder):
     assert spark_rows(logs.not_json_rows(decoded)) == spark_rows(logs.log_rejects(raw).where("reason = 'not_json'"))
     want = logs.log_rejects(raw, kind=logs.EVENT).where("reason = 'no_device'")
     assert spark_rows(logs.event_rejects_of(decoded)) == spark_rows(want)
+
+
+def test_objects_that_repeat_a_key_are_valid(spark):
+    from shopflow.session import use_utc
+
+    use_utc(spark)
+    raw = logs_df(spark, [(1, "2024-05-01 00:00:00.000", '{"mid":"a","type":"startup","uid":"1","uid":"2"}')])
+    assert logs.startup_logs(raw).count() == 1
+
+
+def test_archive_keeps_other_batches_of_a_day(spark, scratch):
+    from shopflow.sources.archive import read_archive, write_archive
+
+    for batch_id, line in ((0, "a"), (1, "b"), (1, "b")):
+        write_archive(spark.sql(f"select date'2024-05-01' as dt, '{line}' as line"), scratch, batch_id)
+    assert sorted(r.line for r in read_archive(spark, scratch).collect()) == ["a", "b"]
