@@ -25,9 +25,9 @@ from shopflow.llm.common import BLANKS, read_documents, stored
 
 LEAST_CHARACTERS = 40
 LEAST_DOCUMENTS = 5
-SHARD_LINES = 1 << 19
+SHARD_LINES = 1 << 17
 #: Line hashes, about, that probe a shard in one task.
-PROBING_LINES = 1 << 20
+PROBING_LINES = 1 << 18
 NO_ID = -(1 << 63)
 
 
