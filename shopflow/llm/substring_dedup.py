@@ -7,7 +7,9 @@ an anchor have the same hash, the first document covers the others.  Where they
 differ, the texts around the occurrences of a shared anchor are sorted as suffixes, to the right
 of the anchor and, reversed, to its left.  Hashes of prefixes and a binary search
 find how far two suffixes agree, so that a mergesort compares them in logarithmic
-time; the agreement of neighbours is then verified byte by byte.
+time; the agreement of neighbours is then verified byte by byte.  An anchor may
+have too many different texts around it for one task; there, the smallest document
+of each passage is found by grouping the passages themselves.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ LEFT, WIDTH = REACH - 1, REACH - 1 + PASSAGE
 SPARE_BITS = 10
 #: Bytes of text whose anchors are compared in one group.
 SHARD_BYTES = 2 << 20
+#: Occurrences of an anchor that may meet in one group.
+CROWD = 4096
 
 
 def _slide(choose: Callable, values: np.ndarray, width: int) -> np.ndarray:
@@ -170,15 +174,36 @@ def _context_hashes(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*parts)], names)
 
 
+def _to_compare(found: pa.Scalar, crowded: bool) -> np.ndarray:
+    """Places of the anchors whose surroundings differ, out of the marks in ``found``."""
+    marks = np.asarray(found.values)
+    marks = -1 - marks[marks < 0]
+    return marks[marks % 2 == crowded] // 2
+
+
+def _crowded_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every passage that holds a crowded anchor, once for each place."""
+    names = ["doc_id", "key", "start", "passage"]
+    for whole in batches:
+        for row in range(0, whole.num_rows, 100):
+            batch, parts, passages = whole.slice(row, 100), [(np.zeros(0, np.int64),) * 3], []
+            for doc_id, key, text, found in zip(*batch.columns):
+                text = text.as_py().encode()
+                starts = np.unique(_to_compare(found, True)[:, None] - np.arange(REACH))
+                starts = starts[(starts >= 0) & (starts <= len(text) - PASSAGE)]
+                parts.append((np.full(len(starts), doc_id.as_py()), np.full(len(starts), key.as_py()), starts))
+                passages += [text[start : start + PASSAGE] for start in starts.tolist()]
+            yield pa.RecordBatch.from_arrays([*(pa.array(np.concatenate(column)) for column in zip(*parts)), pa.array(passages, pa.binary())], names)
+
+
 def _context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text around each anchor whose surroundings differ."""
+    """The text around each anchor whose surroundings differ, without crowded anchors."""
     names = ["anchor", "doc_id", "key", "place", "least", "context"]
     for whole in batches:
         for start in range(0, whole.num_rows, 1000):
             batch, parts, contexts = whole.slice(start, 1000), [(np.zeros(0, np.int64),) * 5], []
             for doc_id, key, text, found in zip(*batch.columns):
-                text, found = text.as_py().encode(), np.asarray(found.values)
-                at = -1 - found[found < 0]
+                text, at = text.as_py().encode(), _to_compare(found, False)
                 grams = mixed(PrefixHashes(np.frombuffer(text, np.uint8)).parts(at, at + GRAM)).view(np.int64)
                 parts.append((grams, np.full(len(at), doc_id.as_py()), np.full(len(at), key.as_py()), at, np.maximum(LEFT - at, 0)))
                 contexts += [text[max(0, a - LEFT) : a + PASSAGE] for a in at.tolist()]
@@ -225,7 +250,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_bytes", "kept", "removed"])
 
 
-def remove_repeats(documents: DataFrame, shard_bytes: int = SHARD_BYTES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeats(documents: DataFrame, shard_bytes: int = SHARD_BYTES, crowd: int = CROWD, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: ``doc_id, n_bytes, kept, removed``.
 
     Removed is every byte inside a 50-byte string that also starts in a document
@@ -255,14 +280,22 @@ def remove_repeats(documents: DataFrame, shard_bytes: int = SHARD_BYTES, id_colu
     first_texts = lambda wanted, column: known.join(wanted, "key").where("doc_id <= first").select("doc_id", "key", "text", column)
     hashed = first_texts(lists, "shared").mapInArrow(lambda batches: _context_hashes(batches, bits), "anchor long, context long, doc_id long, key long, place long")
     alike = Window.partitionBy("anchor", "context")
-    hashed = hashed.withColumns({"least": F.min("context").over(same), "most": F.max("context").over(same), "before": F.min("doc_id").over(alike)})
+    hashed = hashed.withColumns({"least": F.min("context").over(same), "most": F.max("context").over(same), "crowded": (F.count("*").over(same) > crowd).cast("long"), "before": F.min("doc_id").over(alike)})
     # The first document with a context covers the others; it is itself compared
-    # byte by byte with other contexts of the anchor, which a negative place marks.
-    place = F.when(F.col("doc_id") > F.col("before"), F.col("place")).when(F.col("least") < F.col("most"), -1 - F.col("place"))
+    # byte by byte with other contexts of the anchor, which a negative number marks:
+    # an even or odd one, as the anchor is crowded or not.
+    place = F.when(F.col("doc_id") > F.col("before"), F.col("place")).when(F.col("least") < F.col("most"), -1 - 2 * F.col("place") - F.col("crowded"))
     found = hashed.groupBy("key").agg(F.collect_list(place).alias("found"))
     differing = firsts.join(found, "key").where(F.exists("found", lambda each: each < 0))
     contexts = first_texts(differing, "found").mapInArrow(_context_rows, "anchor long, doc_id long, key long, place long, least long, context binary")
     parts = contexts.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards))).applyInPandas(_covered, "key long, start long, end long")
+    crowded = differing.where(F.exists("found", lambda each: (each < 0) & (each % 2 == 0)))
+    passages = first_texts(crowded, "found").mapInArrow(_crowded_passages, "doc_id long, key long, start long, passage binary")
+    repeated = passages.groupBy("passage").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest")
+    # With the hash as a second key both sides are dealt out anew, so that Spark can split a passage with many rows.
+    passages, repeated = (side.withColumn("hash", F.xxhash64("passage")) for side in (passages, repeated))
+    again = passages.join(repeated, ["hash", "passage"]).where("doc_id > earliest")
+    parts = parts.unionByName(again.select("key", "start", (F.col("start") + PASSAGE).alias("end")))
     parts = parts.groupBy("key").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     spans = firsts.join(found, "key", "left").join(parts, "key", "left")
     joined = known.join(spans, "key").select("doc_id", "text", (F.col("doc_id") > F.col("first")).alias("copy"), "found", "starts", "ends")

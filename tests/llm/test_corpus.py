@@ -66,8 +66,8 @@ def test_words_have_the_ids_of_the_whole_text(text):
     assert np.frombuffer(table.ids(text), "<u4").tolist() == table.tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def test_passages_are_removed_byte_by_byte(docs, rows, empty):
-    first, found = {}, by_id(substring_dedup.remove_repeats(docs, shard_bytes=4000))
+def check_passages(rows, found):
+    first = {}
     for doc_id, text in rows:
         data = (text or "").encode()
         gone = np.zeros(len(data), bool)
@@ -76,9 +76,28 @@ def test_passages_are_removed_byte_by_byte(docs, rows, empty):
                 gone[at : at + 50] = True
         assert found[doc_id]["n_bytes"] == len(data)
         assert found[doc_id]["kept"] == np.frombuffer(data, np.uint8)[~gone].tobytes()
+
+
+@pytest.mark.parametrize("crowd", [1, substring_dedup.CROWD])
+def test_passages_are_removed_byte_by_byte(docs, rows, empty, crowd):
+    check_passages(rows, by_id(substring_dedup.remove_repeats(docs, shard_bytes=4000, crowd=crowd)))
     assert substring_dedup.remove_repeats(empty).count() == 0
 
 
+def test_a_passage_of_many_documents_never_meets_in_one_group(spark, monkeypatch):
+    compare, crowd = substring_dedup._covered, substring_dedup.CROWD
+
+    def within_bound(shard):
+        assert shard["anchor"].value_counts().max() <= crowd
+        return compare(shard)
+
+    monkeypatch.setattr(substring_dedup, "_covered", within_bound)
+    passage = prose(901, 25)
+    texts = [(i, prose(10_000 + i, 9) + passage + prose(20_000 + i, 9)) for i in range(crowd + 100)]
+    found = by_id(substring_dedup.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")))
+    check_passages(texts, found)
+
+
 def test_suffixes_sort_like_bytes():
     rows = np.random.default_rng(1).integers(0, 2, (300, 12), np.uint8)
     groups = np.sort(np.random.default_rng(2).integers(0, 5, 300))
