@@ -15,8 +15,8 @@ from shopflow.llm import line_dedup, mixing, ngram_join, packing, toxicity
 from shopflow.llm.common import read_documents, stored
 from shopflow.sources.tables import read_table
 
-#: Share of the tokens that go into the mixture; sources above their weight are cut down to it.
-MIXTURE_SHARE = 0.8
+#: How often the mixture may repeat a document of a source below its weight.
+MIXTURE_EPOCHS = 4
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +39,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut sources that exceed their weight in the mixture; no document is repeated."""
-    drawn = mixing.mix(docs, mixing.corpus_levels(), budget_share=MIXTURE_SHARE, seed=17)
-    return docs.join(drawn.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Repeat the documents of sources below their weight in the mixture; every document stays at least once."""
+    # Ids may be missing or repeated, so rows are matched by a number of their own.
+    numbered = stored(docs.withColumn("row", F.monotonically_increasing_id()), "mix-rows")
+    drawn = mixing.mix(numbered, mixing.corpus_levels(), budget_share=None, epochs=MIXTURE_EPOCHS, seed=17, keep=["row"])
+    return numbered.join(drawn.select("row"), "row").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ documents of one more epoch in seeded order.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -63,20 +64,44 @@ def leaf_budgets(leaves: DataFrame, levels: list[Level], budget: Column, epochs:
     return leaves.join(given, names)
 
 
-def mix(documents: DataFrame, levels: list[Level], budget_share: float = 1.0, epochs: int = 1, seed: int = 0, tokens: Column | None = None, id_column: str = "doc_id") -> DataFrame:
-    """One row per drawn document and epoch: ``doc_id``, its nodes, ``tokens``, ``epoch``.
+def whole_budget(leaves: DataFrame, levels: list[Level], epochs: int) -> float:
+    """The least budget from which every leaf gets all its tokens at least once."""
+    nodes = leaves.withColumns({"most": (F.col("tokens") * epochs).cast("double"), "need": F.col("tokens").cast("double")})
+    for depth in reversed(range(len(levels))):
+        above = [level.name for level in levels[:depth]]
+        nodes = nodes.withColumn("weight", levels[depth].weight())
+        # Siblings get the same for each unit of weight, up to the most they can give.
+        rate = F.max(F.col("need") / F.col("weight")).over(Window.partitionBy(*(above or [F.lit(0)])))
+        nodes = nodes.withColumn("share", F.least("most", F.col("weight") * rate))
+        nodes = nodes.groupBy(*above).agg(F.sum("most").alias("most"), F.sum("share").alias("need"))
+    # The margin outweighs rounding in the shares of very large tables.
+    return (nodes.first()["need"] or 0.0) * (1 + 1e-12)
+
+
+def mix(
+    documents: DataFrame,
+    levels: list[Level],
+    budget_share: float | None = 1.0,
+    epochs: int = 1,
+    seed: int = 0,
+    tokens: Column | None = None,
+    id_column: str = "doc_id",
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """One row per drawn document and epoch: ``doc_id``, its nodes, ``tokens``, ``epoch`` and the columns ``keep``.
 
     The budget is ``budget_share`` of all tokens (words of ``text`` unless
-    ``tokens`` is given).  A leaf's last document is drawn if half of it fits.  Null
+    ``tokens`` is given), or without a share the least that draws every document.  A leaf's last document is drawn if half of it fits.  Null
     nodes count as the node ``unknown``; weights are positive.  Documents without
     tokens come with every whole epoch.  Rows that repeat an id are drawn each on
     their own.  An empty table gives no rows; other columns are ignored.
     """
     names = [level.name for level in levels]
     nodes = [F.coalesce(level.column.cast("string"), F.lit("unknown")).alias(level.name) for level in levels]
-    counted = stored(documents.select(F.col(id_column).alias("doc_id"), *nodes, (word_count() if tokens is None else tokens).alias("tokens")), "mix-tokens")
-    leaves = counted.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
-    budgets = leaf_budgets(stored(leaves, "mix-leaves"), levels, F.sum("tokens") * budget_share, epochs)
+    counted = stored(documents.select(F.col(id_column).alias("doc_id"), *nodes, (word_count() if tokens is None else tokens).alias("tokens"), *keep), "mix-tokens")
+    leaves = stored(counted.groupBy(*names).agg(F.sum("tokens").alias("tokens")), "mix-leaves")
+    budget = F.lit(whole_budget(leaves, levels, epochs)) if budget_share is None else F.sum("tokens") * budget_share
+    budgets = leaf_budgets(leaves, levels, budget, epochs)
     held = F.greatest(F.col("held"), F.lit(1))
     # A sum of shares may miss a whole number of tokens by rounding.
     whole = F.floor(F.col("budget") + F.lit(1e-3))
@@ -98,7 +123,7 @@ def mix(documents: DataFrame, levels: list[Level], budget_share: float = 1.0, ep
     none = placed.where(F.col("end").isNull()).withColumn("more", F.lit(0))
     drawn = inner.unionByName(edge).unionByName(none).withColumn("times", (F.col("full") + F.col("more")).cast("int"))
     drawn = drawn.where("times > 0").withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("times"))))
-    return drawn.select("doc_id", *names, "tokens", "epoch")
+    return drawn.select("doc_id", *names, "tokens", "epoch", *keep)
 
 
 def corpus_levels() -> list[Level]:

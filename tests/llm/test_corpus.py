@@ -7,6 +7,7 @@ import os
 import random
 import zlib
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -226,6 +227,18 @@ def test_budget_goes_to_siblings_first(spark, empty):
     assert twice.count() == 220 and mixing.mix(empty, [mixing.Level("key", F.col("key"))]).count() == 0
 
 
+def test_mixture_repeats_small_sources_and_keeps_all_documents(spark):
+    # Made-up documents of ten words each; two have no id.
+    sizes = {("en", "site1"): 300, ("de", "site2"): 50, ("fr", "site3"): 10}
+    made_up = [(lang, source, "word " * 10) for (lang, source), count in sizes.items() for _ in range(count)]
+    made_up = [(i if i > 1 else None, *row, str(i)) for i, row in enumerate(made_up)]
+    table = spark.createDataFrame(made_up, "doc_id long, lang string, source string, text string, name string")
+    mixed = corpus_pipeline.mix_sources(spark, table, "")
+    assert mixed.columns == table.columns and mixed.select("name").distinct().count() == 360
+    # English has twice the weight of each other language; French has too little for its share.
+    assert {row["lang"]: row["count"] for row in mixed.groupBy("lang").count().collect()} == {"en": 300, "de": 150, "fr": 40}
+
+
 def test_url_rules_and_parts(spark):
     made_up = [(i, f"http://a{i}.Example.{top}/{lang}/{i}?p=1") for i, (top, lang) in enumerate([("org", "es"), ("org", "fr"), ("com", "de"), ("com", "fr"), ("net", "de")] * 12)]
     made_up += [(900, None), (901, "no address"), (902, "x://ORG"), (903, "x://notexample.org/es/")]
