@@ -9,7 +9,6 @@ draws each batch from one length.
 
 from __future__ import annotations
 
-import functools
 import os
 from collections.abc import Iterator
 
@@ -23,9 +22,8 @@ from shopflow.llm.common import read_documents
 
 END_ID = 1
 LONGEST = 2048
-#: Words that a task remembers the ids of; later ones are tokenized each time.
+#: Words that a task remembers the ids of before it starts anew.
 KNOWN_WORDS = 700_000
-LONGEST_KNOWN = 64
 DOCUMENTS_PER_BATCH = 512
 
 
@@ -67,20 +65,14 @@ class WordTable:
         if new:
             self._learn(new)
         ids = b"".join(map(self.words.__getitem__, words))
-        for word in new:
-            if len(self.words) > KNOWN_WORDS or len(word) > LONGEST_KNOWN:
-                del self.words[word]
+        if len(self.words) > KNOWN_WORDS:
+            self.words.clear()
         return ids
 
 
-@functools.lru_cache(maxsize=2)
-def _word_table(vocabulary: str) -> WordTable:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordTable(vocabulary)
-
-
 def _cut(batches: Iterator[pa.RecordBatch], vocabulary: str, longest: int, names: list[str]) -> Iterator[pa.RecordBatch]:
-    table = _word_table(vocabulary)
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    table = WordTable(vocabulary)  # of this task alone, so that later jobs find the memory free
     for whole in batches:
         for at in range(0, whole.num_rows, DOCUMENTS_PER_BATCH):
             batch = whole.slice(at, DOCUMENTS_PER_BATCH)

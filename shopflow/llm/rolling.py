@@ -16,12 +16,16 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(steps, dtype=np.uint64)
 
 
-@functools.lru_cache(maxsize=4)
 def _tables(count: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, modulo 2**64."""
     return _powers(_BASE, count), _powers(pow(_BASE, -1, 1 << 64), count)
 
 
+#: Tables for most texts; those for longer ones go with their text.
+_USUAL = 1 << 17
+_usual_tables = functools.cache(lambda: _tables(_USUAL))
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread the bits of each value, so that any of them can choose a bucket."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -30,9 +34,9 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 class PrefixHashes:
     def __init__(self, data: np.ndarray):
-        self.powers, self.inverse = _tables(1 << max(16, int(len(data)).bit_length()))
+        powers, self.inverse = _usual_tables() if len(data) < _USUAL else _tables(len(data) + 1)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_LETTERS[data] * self.powers[: len(data)], out=self.sums[1:])
+        np.cumsum(_LETTERS[data] * powers[: len(data)], out=self.sums[1:])
 
     def parts(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hash of each part from ``starts`` to before ``ends``; equal bytes give equal hashes wherever they lie."""

@@ -9,12 +9,13 @@ of the anchor and, reversed, to its left.  Hashes of prefixes and a binary searc
 find how far two suffixes agree, so that a mergesort compares them in logarithmic
 time; the agreement of neighbours is then verified byte by byte.  An anchor may
 have too many different texts around it for one task; there, the smallest document
-of each passage is found by grouping the passages themselves.
+of each passage is found by grouping 128-bit digests of the passages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -182,7 +183,7 @@ def _to_compare(found: pa.Scalar, crowded: bool) -> np.ndarray:
 
 
 def _crowded_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every passage that holds a crowded anchor, once for each place."""
+    """Digest of every passage that holds a crowded anchor, once for each place."""
     names = ["doc_id", "key", "start", "passage"]
     for whole in batches:
         for row in range(0, whole.num_rows, 100):
@@ -192,7 +193,7 @@ def _crowded_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 starts = np.unique(_to_compare(found, True)[:, None] - np.arange(REACH))
                 starts = starts[(starts >= 0) & (starts <= len(text) - PASSAGE)]
                 parts.append((np.full(len(starts), doc_id.as_py()), np.full(len(starts), key.as_py()), starts))
-                passages += [text[start : start + PASSAGE] for start in starts.tolist()]
+                passages += [blake2b(text[start : start + PASSAGE], digest_size=16).digest() for start in starts.tolist()]
             yield pa.RecordBatch.from_arrays([*(pa.array(np.concatenate(column)) for column in zip(*parts)), pa.array(passages, pa.binary())], names)
 
 

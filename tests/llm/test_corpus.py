@@ -239,6 +239,26 @@ def test_mixture_repeats_small_sources_and_keeps_all_documents(spark):
     assert {row["lang"]: row["count"] for row in mixed.groupBy("lang").count().collect()} == {"en": 300, "de": 150, "fr": 40}
 
 
+def test_stages_keep_columns_of_any_name(spark, tmp_path):
+    line = "one line of some length that many documents share"
+    texts = [prose(i) + "\n" + line * (i < 8) + "\n you idiot" * (i % 4 == 3) for i in range(40)]
+    made_up = [(i, text, "en", "site1", len(text or ""), f"row {i}", f"score {i}", f"lines {i}", i) for i, text in enumerate([*texts, texts[0], None, ""])]
+    names = ["doc_id", "text", "lang", "source", "n_chars", "row", "score", "n_lines", "component_id"]
+    table = spark.createDataFrame(made_up, names)
+    spark.createDataFrame([(i, int(i % 4 == 3)) for i in range(40)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        result = stage(spark, table, str(tmp_path))
+        assert result.columns == names
+        rows = result.collect()
+        assert all((row["row"], row["score"], row["n_lines"], row["component_id"]) == made_up[row["doc_id"]][5:] for row in rows)
+        kept[name] = {row["doc_id"]: row["text"] for row in rows}
+    assert set(kept["toxicity"]) == {i for i in range(43) if i >= 40 or i % 4 != 3}
+    assert [i for i in range(8) if line in kept["line dedup"][i]] == [7] and len(kept["line dedup"]) == 43
+    assert set(range(43)) - set(kept["near duplicates"]) == {40}
+    assert set(kept["mixing"]) == set(range(43))
+
+
 def test_url_rules_and_parts(spark):
     made_up = [(i, f"http://a{i}.Example.{top}/{lang}/{i}?p=1") for i, (top, lang) in enumerate([("org", "es"), ("org", "fr"), ("com", "de"), ("com", "fr"), ("net", "de")] * 12)]
     made_up += [(900, None), (901, "no address"), (902, "x://ORG"), (903, "x://notexample.org/es/")]
