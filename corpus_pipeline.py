@@ -19,17 +19,28 @@ from shopflow.sources.tables import read_table
 MIXTURE_EPOCHS = 4
 
 
+#: What the stages read of a document.
+READ = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def guarded(docs: DataFrame) -> DataFrame:
+    """The documents with numbered names for columns that no stage reads, as a stage may add columns of the same names."""
+    return docs.toDF(*(name if name in READ else f"other {at}" for at, name in enumerate(docs.columns)))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a classifier learned from the labels scores below one half."""
     classifier = toxicity.learn_from_labels(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score_texts(docs, classifier, keep=docs.columns).where("score < 0.5").drop("score")
+    own = guarded(docs)
+    return toxicity.score_texts(own, classifier, keep=own.columns).where("score < 0.5").drop("score").toDF(*docs.columns)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that recur in five documents or more from all but the newest."""
-    others = [name for name in docs.columns if name not in ("doc_id", "text", "n_chars")]
-    cleaned = line_dedup.drop_common_lines(docs, keep=others).withColumn("n_chars", F.length("text").cast("long"))
-    return cleaned.select(*docs.columns)
+    own = guarded(docs)
+    others = [name for name in own.columns if name not in ("doc_id", "text", "n_chars")]
+    cleaned = line_dedup.drop_common_lines(own, keep=others).withColumn("n_chars", F.length("text").cast("long"))
+    return cleaned.select(*own.columns).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +52,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat the documents of sources below their weight in the mixture; every document stays at least once."""
     # Ids may be missing or repeated, so rows are matched by a number of their own.
-    numbered = stored(docs.withColumn("row", F.monotonically_increasing_id()), "mix-rows")
+    numbered = stored(guarded(docs).withColumn("row", F.monotonically_increasing_id()), "mix-rows")
     drawn = mixing.mix(numbered, mixing.corpus_levels(), budget_share=None, epochs=MIXTURE_EPOCHS, seed=17, keep=["row"])
-    return numbered.join(drawn.select("row"), "row").select(*docs.columns)
+    return numbered.join(drawn.select("row"), "row").drop("row").toDF(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
