@@ -6,7 +6,8 @@ then swapped in with dynamic partition overwrite, because Spark cannot read
 and overwrite the same files in one job.  Per key the row with the largest
 ordering columns wins, so replaying a batch, or a late batch carrying older
 rows, leaves the table unchanged.  A swap that was cut short is finished from
-the staged rows before the next batch is merged.  A partition whose last row goes
+the staged rows before the next batch is merged; staged rows whose own write was cut
+short are left out, as the table is then still whole.  A partition whose last row goes
 keeps one marker row with an empty key, which readers leave out; a new table gets
 one as well, so that it can be read before its first row comes.  One writer per
 table is assumed.
@@ -33,6 +34,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the last write to ``path`` finished; Spark then leaves an empty marker file."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """Rows of a stored table; the first column belongs to the key and is null in markers only."""
     df = spark.read.parquet(path)
@@ -116,7 +123,7 @@ def upsert(
     reduce = reduce or (lambda rows: latest_per_key(rows, key_cols, order_cols))
     batch = batch.select(*sorted(batch.columns, key=lambda c: (c == partition_col, c not in key_cols)))
     staging = f"{path.rstrip('/')}_staging"
-    if table_exists(spark, staging) and not (left := spark.read.parquet(staging)).isEmpty():
+    if is_complete(spark, staging) and not (left := spark.read.parquet(staging)).isEmpty():
         write_partitions(left, path, partition_col)
     if not table_exists(spark, path):
         write_partitions(reduce(batch), path, partition_col)

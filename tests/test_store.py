@@ -1,6 +1,7 @@
 """Keyed upserts and the document index on hand-made rows."""
 
 import datetime as dt
+import os
 
 import pytest
 from oracle import spark_rows
@@ -103,6 +104,19 @@ def test_emptied_partitions_leave_other_days_alone(spark, scratch, monkeypatch):
     assert days == [{"2024-05-01", "2024-05-02"}]
 
 
+def test_half_written_staging_is_left_out(spark, scratch):
+    path = f"{scratch}/t"
+    rows = _rows(spark, [(str(i), "1", 1, "2024-05-01") for i in range(100)]).repartition(4)
+    store.upsert(spark, rows, path, ["k"], "d", ["n"])
+    rows.write.mode("overwrite").parquet(f"{path}_staging")
+    # As if the writer had stopped after it moved the first of four files into place.
+    parts = sorted(name for name in os.listdir(f"{path}_staging") if name.startswith("part-"))
+    for name in ["_SUCCESS", *parts[1:]]:
+        os.remove(f"{path}_staging/{name}")
+    store.upsert(spark, _rows(spark, [("0", "2", 2, "2024-05-01")]), path, ["k"], "d", ["n"])
+    assert sorted(row.v for row in store.read_stored(spark, path).collect()) == ["1"] * 99 + ["2"]
+
+
 def test_page_numbers_do_not_overflow(spark):
     row = spark.range(1).select(*page_bounds(F.lit(2_000_000), F.lit(5_000))).first()
     assert tuple(row) == (9_999_995_001, 10_000_000_000)
