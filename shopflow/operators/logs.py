@@ -34,7 +34,7 @@ def received_between(logs: DataFrame, start=None, end=None) -> DataFrame:
     return logs
 
 
-def _decoded(raw: DataFrame, fields) -> DataFrame:
+def decoded_fields(raw: DataFrame, fields) -> DataFrame:
     """Parse each body once into a variant, then read ``fields`` from it as text."""
     parsed = with_body_variant(raw, "seq", "received_at")
     v = F.col("_v")
@@ -119,13 +119,13 @@ def has_device(mid: Column) -> Column:
 
 def startup_launches(raw: DataFrame, fields=STARTUP_FIELDS) -> DataFrame:
     """Startup logs of a device as they came, replayed messages repeated, for jobs that copies do not affect."""
-    df = _decoded(raw, fields).where(F.col("valid") & (F.col("_type") == F.lit(STARTUP)) & has_device(F.col("mid")))
+    df = decoded_fields(raw, fields).where(F.col("valid") & (F.col("_type") == F.lit(STARTUP)) & has_device(F.col("mid")))
     return with_calendar(df.select("seq", "ts", *fields))
 
 
 def event_candidates(raw: DataFrame, fields=EVENT_FIELDS) -> DataFrame:
     """Valid event logs (type missing or anything but exactly 'startup'), each seq once."""
-    df = _decoded(raw, fields).where(
+    df = decoded_fields(raw, fields).where(
         F.col("valid") & (F.col("_type").isNull() | (F.col("_type") != F.lit(STARTUP)))
     )
     return with_calendar(df.select("seq", "ts", *fields)).distinct()

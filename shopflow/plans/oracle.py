@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from shopflow.plans import activity_sql, alerts_sql, orders_sql, search_sql
+from shopflow.plans import activity_sql, alerts_sql, journeys_sql, orders_sql, search_sql
 
 
 def statements() -> dict[str, str]:
     out: dict[str, str] = {}
-    for module in (activity_sql, orders_sql, alerts_sql, search_sql):
+    for module in (activity_sql, orders_sql, alerts_sql, search_sql, journeys_sql):
         out.update(module.STATEMENTS)
     return out

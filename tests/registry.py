@@ -1,6 +1,6 @@
 """Query names mapped to the library functions that compute them, for the SQL checks."""
 
-from shopflow.plans import activity, alerts, orders, reports, search, sinks, streams
+from shopflow.plans import activity, alerts, history, journeys, orders, reports, search, sinks, streams
 
 JOBS = {
     "startup_log_parse": sinks.startup_log_parse,
@@ -55,4 +55,10 @@ JOBS = {
     "search_request_answers": search.search_request_answers,
     "search_request_pages": search.search_request_pages,
     "faceted_search": search.faceted_search,
+    "device_sessions": journeys.device_sessions,
+    "purchase_funnel": journeys.purchase_funnel,
+    "channel_sales": journeys.channel_sales,
+    "user_history": history.user_history,
+    "order_fulfilment_daily": history.order_fulfilment_daily,
+    "sku_bought_together": history.sku_bought_together,
 }
