@@ -155,7 +155,7 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Re
         for start in range(0, len(keys), 1000):
             found = [np.unique(anchors(np.frombuffer((text.as_py() or "").encode(), np.uint8), bits)[1]) for text in batch.column(1).slice(start, 1000)]
             repeated = np.repeat(keys[start : start + 1000], [len(each) for each in found])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(repeated)], ["anchor", "key"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(repeated)], ["anchor", "doc_id"])
 
 
 def _context_hashes(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
@@ -273,12 +273,12 @@ def remove_repeats(documents: DataFrame, shard_bytes: int = SHARD_BYTES, crowd:
 
     # A copy of a whole earlier text is covered by it, so only the first document of each text is searched.
     firsts = known.groupBy("key").agg(F.min("doc_id").alias("first"))
-    rows = known.select("key", "text").mapInArrow(lambda batches: _anchor_rows(batches, bits), "anchor long, key long")
-    same = Window.partitionBy("anchor")
-    shared = rows.withColumns({"least": F.min("key").over(same), "most": F.max("key").over(same)}).where("least < most")
-    lists = firsts.join(shared.groupBy("key").agg(F.collect_set("anchor").alias("shared")), "key")
     # All joins use the texts dealt out by key, which Spark shuffles once.
     first_texts = lambda wanted, column: known.join(wanted, "key").where("doc_id <= first").select("doc_id", "key", "text", column)
+    rows = first_texts(firsts, "first").select("doc_id", "text").mapInArrow(lambda batches: _anchor_rows(batches, bits), "anchor long, doc_id long")
+    same = Window.partitionBy("anchor")
+    shared = rows.withColumns({"least": F.min("doc_id").over(same), "most": F.max("doc_id").over(same)}).where("least < most")
+    lists = firsts.join(shared.groupBy(F.col("doc_id").alias("first")).agg(F.collect_set("anchor").alias("shared")), "first")
     hashed = first_texts(lists, "shared").mapInArrow(lambda batches: _context_hashes(batches, bits), "anchor long, context long, doc_id long, key long, place long")
     alike = Window.partitionBy("anchor", "context")
     hashed = hashed.withColumns({"least": F.min("context").over(same), "most": F.max("context").over(same), "crowded": (F.count("*").over(same) > crowd).cast("long"), "before": F.min("doc_id").over(alike)})

@@ -254,7 +254,7 @@ def test_stages_keep_columns_of_any_name(spark, tmp_path):
         assert all((row["row"], row["score"], row["n_lines"], row["component_id"]) == made_up[row["doc_id"]][5:] for row in rows)
         kept[name] = {row["doc_id"]: row["text"] for row in rows}
     assert set(kept["toxicity"]) == {i for i in range(43) if i >= 40 or i % 4 != 3}
-    assert [i for i in range(8) if line in kept["line dedup"][i]] == [7] and len(kept["line dedup"]) == 43
+    assert [i for i in range(41) if line in kept["line dedup"][i]] == [40] and len(kept["line dedup"]) == 43
     assert set(range(43)) - set(kept["near duplicates"]) == {40}
     assert set(kept["mixing"]) == set(range(43))
 
