@@ -120,7 +120,7 @@ def route_and_flatten(entries: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def _latest_by_id(rows: DataFrame) -> DataFrame:
+def latest_by_id(rows: DataFrame) -> DataFrame:
     """Per ``id`` the row with the largest ``(entry_id, pos)``; copies of an entry tie harmlessly."""
     payload = [c for c in rows.columns if c != "id"]
     best = F.max_by(F.struct(*payload), F.struct("entry_id", "pos")).alias("_best")
@@ -164,12 +164,12 @@ def parse_orders(entries: DataFrame, fields=ORDER_FIELDS) -> DataFrame:
     Only ``fields`` (which hold ``id``) are read and shuffled.  The phone is masked
     before the reduction, so no unmasked value crosses the shuffle.
     """
-    return shape_orders(_latest_by_id(order_images(entries, fields)))
+    return shape_orders(latest_by_id(order_images(entries, fields)))
 
 
 def order_table_rows(images: DataFrame) -> DataFrame:
     """Typed orders of :func:`order_images`, one per id, with ``_entry_id, _pos`` of the deciding insert for later merges."""
-    return shape_orders(_latest_by_id(images), [F.col("entry_id").alias("_entry_id"), F.col("pos").alias("_pos")])
+    return shape_orders(latest_by_id(images), [F.col("entry_id").alias("_entry_id"), F.col("pos").alias("_pos")])
 
 
 def line_images(entries: DataFrame, fields=LINE_FIELDS) -> DataFrame:
@@ -188,7 +188,7 @@ def shape_lines(images: DataFrame) -> DataFrame:
 
 def parse_order_lines(entries: DataFrame, fields=LINE_FIELDS) -> DataFrame:
     """Typed order lines with ``fields``, one per line id, the insert with the largest ``(entry_id, pos)`` winning."""
-    return shape_lines(_latest_by_id(line_images(entries, fields)))
+    return shape_lines(latest_by_id(line_images(entries, fields)))
 
 
 def parse_user_changes(entries: DataFrame) -> DataFrame:
@@ -204,6 +204,16 @@ def parse_user_changes(entries: DataFrame) -> DataFrame:
     return out.distinct()
 
 
+PAYMENT_TABLE = "payment_info"
+PAYMENT_FIELDS = ("id", "order_id", "total_amount", "payment_time")
+
+
+def payment_images(entries: DataFrame) -> DataFrame:
+    """After-images of payments: ``entry_id, pos, change_time, id, order_id, total_amount, payment_time``."""
+    rows = change_rows(entries, [PAYMENT_TABLE], ["INSERT"])
+    return rows.select("entry_id", "pos", "change_time", *[image_value(F.col("after"), f).alias(f) for f in PAYMENT_FIELDS])
+
+
 STATE_FIELDS = ("user_id", "order_status", "operate_time", "province_id", "total_amount")
 
 

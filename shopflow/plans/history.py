@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopflow.operators import baskets, cdc, history
+from shopflow.operators import baskets, cdc, history, payments
 from shopflow.sources import tables
 
 SNAPSHOT_TIME = "2024-05-01 00:00:00"
@@ -21,6 +21,12 @@ def order_fulfilment_daily(spark: SparkSession, folder: str) -> DataFrame:
     return history.order_fulfilment(cdc.parse_orders(entries, ("id", "create_time")), entries)
 
 
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order against its payments, with the first thing that is wrong."""
+    entries = tables.cdc_entries(spark, folder)
+    return payments.reconcile(cdc.order_current_state(entries), cdc.latest_by_id(cdc.payment_images(entries)))
+
+
 def sku_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """The ten products most often bought in the same order as each product."""
     return baskets.bought_together(cdc.parse_order_lines(tables.cdc_entries(spark, folder), ("id", "order_id", "sku_id")))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from shopflow.plans.activity_sql import MESSAGES, STARTUPS
-from shopflow.plans.orders_sql import CHANGE_ROWS, ORDERS, _cell, _fields
+from shopflow.plans.orders_sql import CHANGE_ROWS, ORDER_CURRENT_STATE_SQL, ORDERS, _cell, _fields
 
 RECORDS = """,
 rec AS (
@@ -108,7 +108,42 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY sku_id ORDER BY n DESC, com
 SELECT r.sku_id, rank, companion_id, r.n, r.n * (SELECT count(DISTINCT order_id) FROM held) / (a.n * b.n)
 FROM ranked r JOIN alone a ON a.sku_id = r.sku_id JOIN alone b ON b.sku_id = r.companion_id WHERE rank <= 10"""
 
+PAYMENTS = f""",
+payments AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY entry_id DESC, pos DESC) AS rn FROM (
+      SELECT entry_id, pos, {_fields("r.after", ("id", "order_id", "total_amount", "payment_time"))}
+      FROM crow WHERE table_name = 'payment_info' AND op = 'INSERT'
+    )
+  ) WHERE rn = 1
+)"""
+
+UNPAID_ORDERS_SQL = "WITH " + CHANGE_ROWS + PAYMENTS + f""",
+due AS (
+  SELECT id, arg_max(o, (entry_id, pos)) AS o FROM (
+    SELECT {_cell("r.after", "id")} AS id, entry_id, pos, {{'user_id': {_cell("r.after", "user_id")}, 'amount': {_cell("r.after", "total_amount")},
+           'expires': try_strptime({_cell("r.after", "expire_time")}, '%Y-%m-%d %H:%M:%S')}} AS o
+    FROM crow WHERE table_name = 'order_info' AND op = 'INSERT'
+  ) GROUP BY id
+),
+paid AS (SELECT order_id, min(try_strptime(payment_time, '%Y-%m-%d %H:%M:%S')) AS paid_time FROM payments GROUP BY order_id)
+SELECT id, o.user_id, TRY_CAST(o.amount AS DECIMAL(18, 2)), o.expires, paid_time FROM due LEFT JOIN paid ON order_id = id
+WHERE o.expires < (SELECT max(execute_time) FROM cdc_entries) AND (paid_time IS NULL OR paid_time > o.expires)"""
+
+PAYMENT_RECONCILIATION_SQL = "WITH current AS (" + ORDER_CURRENT_STATE_SQL + "), " + CHANGE_ROWS + PAYMENTS + """,
+paid AS (
+  SELECT order_id, count(*) AS n, sum(TRY_CAST(total_amount AS DECIMAL(18, 2))) AS amount FROM payments WHERE order_id IS NOT NULL GROUP BY order_id
+)
+SELECT coalesce(c.id, p.order_id), order_status, c.total_amount, coalesce(n, 0), amount,
+       CASE WHEN c.changes IS NULL THEN 'no_order'
+            WHEN order_status IN ('PAID', 'SHIPPED') AND n IS NULL THEN 'not_paid'
+            WHEN n IS NOT NULL AND (order_status IS NULL OR order_status NOT IN ('PAID', 'SHIPPED')) THEN 'not_due'
+            WHEN n IS NOT NULL AND amount IS DISTINCT FROM c.total_amount THEN 'amount_differs' ELSE 'ok' END
+FROM current c FULL JOIN paid p ON c.id = p.order_id"""
+
 STATEMENTS = {
+    "unpaid_order_stream": UNPAID_ORDERS_SQL,
+    "payment_reconciliation": PAYMENT_RECONCILIATION_SQL,
     "device_sessions": DEVICE_SESSIONS_SQL,
     "purchase_funnel": PURCHASE_FUNNEL_SQL,
     "channel_sales": CHANNEL_SALES_SQL,

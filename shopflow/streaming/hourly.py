@@ -20,7 +20,7 @@ from shopflow.sources import store
 from shopflow.sources.tables import APP_LOG_COLUMNS
 from shopflow.streaming import runner
 from shopflow.streaming.orders import order_times
-from shopflow.streaming.sources import parquet_stream, table_schema
+from shopflow.streaming.sources import table_stream
 from shopflow.streaming.state import keep_on_time
 
 HOUR_MS = 3_600_000
@@ -120,7 +120,7 @@ def claim_rows(raw: DataFrame) -> DataFrame:
 
 
 def start_claims_hourly(spark: SparkSession, logs_path: str, out: str, checkpoint: str, delay_ms=CLAIMS_DELAY_MS, **opts):
-    stream = parquet_stream(spark, logs_path, table_schema(spark, logs_path), opts.pop("max_files", None))
+    stream = table_stream(spark, logs_path, opts.pop("max_files", None))
     return runner.start(
         stream,
         lambda df, bid: hourly_batch(spark, claim_rows(df.select(*APP_LOG_COLUMNS)), bid, out, CLAIMS, delay_ms),
@@ -151,7 +151,7 @@ GMV_DELAY_MS = 2 * 3_600_000
 
 
 def start_gmv_hourly(spark: SparkSession, entries_path: str, out: str, checkpoint: str, delay_ms=GMV_DELAY_MS, **opts):
-    stream = parquet_stream(spark, entries_path, table_schema(spark, entries_path), opts.pop("max_files", None))
+    stream = table_stream(spark, entries_path, opts.pop("max_files", None))
     return runner.start(
         stream,
         lambda df, bid: hourly_batch(spark, order_times(df), bid, out, GMV, delay_ms),

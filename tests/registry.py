@@ -55,6 +55,8 @@ JOBS = {
     "search_request_answers": search.search_request_answers,
     "search_request_pages": search.search_request_pages,
     "faceted_search": search.faceted_search,
+    "unpaid_order_stream": streams.unpaid_order_stream,
+    "payment_reconciliation": history.payment_reconciliation,
     "device_sessions": journeys.device_sessions,
     "purchase_funnel": journeys.purchase_funnel,
     "channel_sales": journeys.channel_sales,

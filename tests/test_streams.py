@@ -4,12 +4,14 @@ import os
 import time
 
 import pytest
+from builders import entries_df, image, insert
 from oracle import spark_rows
 from pyspark.sql import functions as F
 
 from shopflow.operators import activity, alerts as alert_ops, cdc, logs, sales
 from shopflow.sources import tables
-from shopflow.streaming import alerts, devices, hourly, orders, runner
+from shopflow.plans import streams
+from shopflow.streaming import alerts, devices, hourly, orders, runner, unpaid
 
 CHUNKS = 4
 
@@ -70,6 +72,52 @@ def test_device_days_resume_after_restart(spark, small_folder, tmp_path):
     assert spark_rows(got) == spark_rows(want)
 
 
+def test_unpaid_orders_do_not_depend_on_batches(spark, small_folder, entries_path, scratch):
+    path = f"{small_folder}/cdc_entries.parquet"
+    _run(unpaid.start_unpaid(spark, path, f"{scratch}/whole", f"{scratch}/whole/ck"))
+    _run(unpaid.start_unpaid(spark, entries_path, f"{scratch}/cut", f"{scratch}/cut/ck", max_files=1))
+    once = spark_rows(unpaid.read_unpaid(spark, f"{scratch}/cut"))
+    assert once == spark_rows(unpaid.read_unpaid(spark, f"{scratch}/whole")) and once
+    unpaid.unpaid_batch(spark, tables.cdc_entries(spark, small_folder), CHUNKS, f"{scratch}/cut", orders.BUCKETS)
+    assert spark_rows(unpaid.read_unpaid(spark, f"{scratch}/cut")) == once
+
+
+def test_late_payments_fill_or_remove_an_unpaid_order(spark, scratch):
+    # Made-up orders: 1 is paid in time, but the payment is delivered late; 2 is paid late; 3 never.
+    order = lambda i: image(id=i, user_id="7", total_amount="5.00", expire_time="2024-05-01 10:15:00")
+    pay = lambda i, when: image(id=f"p{i}", order_id=i, total_amount="5.00", payment_time=when)
+    batches = [
+        [insert(1, "2024-05-01 10:00:00", "order_info", order("1"), order("2"), order("3"))],
+        [insert(2, "2024-05-01 10:15:00", "order_info", image(id="4", expire_time="soon"))],
+        [insert(3, "2024-05-01 10:15:01", "user_info", image(id="7"))],
+        [insert(4, "2024-05-01 12:00:00", "payment_info", pay("1", "2024-05-01 10:15:00"), pay("2", "2024-05-01 10:16:00"), pay("3", "never"))],
+    ]
+    found = []
+    for batch_id, batch in enumerate(batches):
+        unpaid.unpaid_batch(spark, entries_df(spark, batch), batch_id, scratch, 4)
+        found.append({row["order_id"]: row["paid_time"] and str(row["paid_time"]) for row in unpaid.read_unpaid(spark, scratch).collect()})
+    assert found == [{}, {}, {"1": None, "2": None, "3": None}, {"2": "2024-05-01 10:16:00", "3": None}]
+    assert [row["reason"] for row in spark.read.parquet(f"{scratch}/rejects").collect()] == ["no_expire_time"]
+
+
+def test_chain_goes_on_where_it_stopped(spark, small_folder, scratch):
+    folder = f"{scratch}/tables"
+    entries, raw, snapshot = tables.cdc_entries(spark, small_folder), tables.app_logs(spark, small_folder), tables.user_snapshot(spark, small_folder)
+    snapshot.write.parquet(f"{folder}/user_snapshot.parquet")
+    middle = "2024-05-08 12:00:00"
+    for arrived in ("{} < '{}'", "{} >= '{}'"):
+        raw.where(arrived.format("received_at", middle)).coalesce(1).write.mode("append").parquet(f"{folder}/app_logs.parquet")
+        entries.where(arrived.format("execute_time", middle)).coalesce(1).write.mode("append").parquet(f"{folder}/cdc_entries.parquet")
+        streams.run_chain(spark, folder, scratch)
+    changes = cdc.parse_user_changes(entries)
+    assert spark_rows(orders.read_orders(spark, scratch)) == spark_rows(cdc.parse_orders(entries))
+    assert spark_rows(orders.read_user_state(spark, scratch)) == spark_rows(sales.latest_user_state(changes))
+    assert spark_rows(devices.read_device_days(spark, scratch)) == spark_rows(activity.device_day_table(logs.startup_logs(raw)))
+    sold = sales.sale_detail_rows(cdc.parse_orders(entries), cdc.parse_order_lines(entries), changes, snapshot)
+    assert spark_rows(orders.read_sale_detail(spark, scratch)) == spark_rows(sold)
+    assert streams.chain_figures(spark, scratch).count() >= 14
+
+
 def test_device_day_batch_replay_changes_nothing(spark, small_folder, scratch):
     raw = tables.app_logs(spark, small_folder)
     devices.device_day_batch(spark, raw, 0, scratch)
