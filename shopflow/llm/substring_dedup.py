@@ -20,6 +20,7 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -41,6 +42,10 @@ SHARD_BYTES = 2 << 20
 #: Occurrences of an anchor that may meet in one group.
 CROWD = 4096
 
+#: Texts are shuffled whole, so they are compressed better than Spark does it.
+_pack = zstandard.ZstdCompressor(level=1).compress
+_unpack = zstandard.ZstdDecompressor().decompress
+
 
 def _slide(choose: Callable, values: np.ndarray, width: int) -> np.ndarray:
     """The least or greatest of each ``width`` neighbouring values."""
@@ -149,11 +154,17 @@ def earliest(contexts: np.ndarray, least: np.ndarray, most: np.ndarray, groups:
     return found
 
 
+def _packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        packed = pa.array([_pack(text.as_py().encode()) for text in batch.column(2)], pa.binary())
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], packed], ["doc_id", "key", "text"])
+
+
 def _anchor_rows(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = np.asarray(batch.column(0))
         for start in range(0, len(keys), 1000):
-            found = [np.unique(anchors(np.frombuffer((text.as_py() or "").encode(), np.uint8), bits)[1]) for text in batch.column(1).slice(start, 1000)]
+            found = [np.unique(anchors(np.frombuffer(_unpack(text.as_py()), np.uint8), bits)[1]) for text in batch.column(1).slice(start, 1000)]
             repeated = np.repeat(keys[start : start + 1000], [len(each) for each in found])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(repeated)], ["anchor", "doc_id"])
 
@@ -165,7 +176,7 @@ def _context_hashes(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa
         for start in range(0, whole.num_rows, 1000):
             batch, parts = whole.slice(start, 1000), [(np.zeros(0, np.int64),) * 5]
             for doc_id, key, text, shared in zip(*batch.columns):
-                data = np.frombuffer(text.as_py().encode(), np.uint8)
+                data = np.frombuffer(_unpack(text.as_py()), np.uint8)
                 at, grams = anchors(data, bits)
                 chosen = np.isin(grams, np.asarray(shared.values))
                 at = at[chosen]
@@ -189,7 +200,7 @@ def _crowded_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         for row in range(0, whole.num_rows, 100):
             batch, parts, passages = whole.slice(row, 100), [(np.zeros(0, np.int64),) * 3], []
             for doc_id, key, text, found in zip(*batch.columns):
-                text = text.as_py().encode()
+                text = _unpack(text.as_py())
                 starts = np.unique(_to_compare(found, True)[:, None] - np.arange(REACH))
                 starts = starts[(starts >= 0) & (starts <= len(text) - PASSAGE)]
                 parts.append((np.full(len(starts), doc_id.as_py()), np.full(len(starts), key.as_py()), starts))
@@ -204,7 +215,7 @@ def _context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for start in range(0, whole.num_rows, 1000):
             batch, parts, contexts = whole.slice(start, 1000), [(np.zeros(0, np.int64),) * 5], []
             for doc_id, key, text, found in zip(*batch.columns):
-                text, at = text.as_py().encode(), _to_compare(found, False)
+                text, at = _unpack(text.as_py()), _to_compare(found, False)
                 grams = mixed(PrefixHashes(np.frombuffer(text, np.uint8)).parts(at, at + GRAM)).view(np.int64)
                 parts.append((grams, np.full(len(at), doc_id.as_py()), np.full(len(at), key.as_py()), at, np.maximum(LEFT - at, 0)))
                 contexts += [text[max(0, a - LEFT) : a + PASSAGE] for a in at.tolist()]
@@ -233,7 +244,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             batch = whole.slice(at, 1000)
             sizes, kept, removed = [], [], []
             for text, copy, found, starts, ends in zip(*batch.columns[1:]):
-                text, spans = text.as_py().encode(), []
+                text, spans = _unpack(text.as_py()), []
                 covered = [(max(0, place - LEFT), min(place + PASSAGE, len(text))) for place in found.as_py() or () if place >= 0]
                 covered += zip(starts.as_py() or (), ends.as_py() or ())
                 if copy.as_py():
@@ -273,6 +284,8 @@ def remove_repeats(documents: DataFrame, shard_bytes: int = SHARD_BYTES, crowd:
 
     # A copy of a whole earlier text is covered by it, so only the first document of each text is searched.
     firsts = known.groupBy("key").agg(F.min("doc_id").alias("first"))
+    texts = texts.select("doc_id", "key", "text").mapInArrow(_packed_texts, "doc_id long, key long, text binary")
+    known = texts.where("doc_id is not null")
     # All joins use the texts dealt out by key, which Spark shuffles once.
     first_texts = lambda wanted, column: known.join(wanted, "key").where("doc_id <= first").select("doc_id", "key", "text", column)
     rows = first_texts(firsts, "first").select("doc_id", "text").mapInArrow(lambda batches: _anchor_rows(batches, bits), "anchor long, doc_id long")
