@@ -79,3 +79,64 @@ def order_fulfilment(orders: DataFrame, entries: DataFrame) -> DataFrame:
     medians = medians.groupBy("create_date").pivot("part", ["pay_seconds", "ship_seconds"]).agg(F.first("median"))
     counts = dated.groupBy("create_date").agg(F.count("*").alias("orders"), *(F.count(name).alias(name) for name in REACHED))
     return counts.join(medians, "create_date", "left").select("create_date", "orders", *REACHED, "pay_seconds", "ship_seconds")
+
+
+def order_backlog(entries: DataFrame) -> DataFrame:
+    """Orders and amount standing in each status at the end of every day: ``dt, order_status, orders, order_amount``.
+
+    A day knows the changes committed before its end; of those to one order the last in the feed decides.
+    Only the days on which an order's state changes are shuffled, as a plus for its new status
+    and a minus for the old one, and running sums of these fill the days between.
+    """
+    changes = cdc.order_changes(entries).where("last.change_time is not null")
+    changes = changes.select("id", "last", F.to_date("last.change_time").alias("dt"))
+    daily = changes.groupBy("id", "dt").agg(F.max("last").alias("last"))
+    by_day = Window.partitionBy("id").orderBy("dt")
+    amount = F.coalesce(F.col("state.total_amount").try_cast(cdc.MONEY), F.lit(0))
+    states = daily.select("dt", F.max("last").over(by_day).alias("state"), F.lead("dt").over(by_day).alias("until"))
+    states = states.where(F.col("state.op") != "DELETE").select("dt", "until", "state.order_status", amount.alias("amount"))
+    moves = F.array(F.struct("dt", F.lit(1).alias("n"), "amount"), F.struct(F.col("until").alias("dt"), F.lit(-1).alias("n"), (-F.col("amount")).alias("amount")))
+    moves = states.select("order_status", F.inline(moves)).where("dt is not null")
+    moves = moves.groupBy("order_status", "dt").agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
+    by_status = Window.partitionBy("order_status").orderBy("dt")
+    last_day = changes.agg(F.max("dt")).scalar()
+    standing = moves.select(
+        "order_status",
+        F.sum("n").over(by_status).alias("orders"),
+        F.sum("amount").over(by_status).cast("decimal(28,2)").alias("order_amount"),
+        F.sequence("dt", F.coalesce(F.date_sub(F.lead("dt").over(by_status), 1), last_day)).alias("days"),
+    )
+    return standing.where("orders > 0").select(F.explode("days").alias("dt"), "order_status", "orders", "order_amount")
+
+
+def feed_breaks(entries: DataFrame) -> DataFrame:
+    """Changes that do not follow from the last known state of their row.
+
+    Returns ``entry_id, row_no, table_name, id, previous_entry_id, reason, differing``.  The reason is ``exists``
+    for an insert of a row that is there, ``deleted`` for a change of one that is not, and ``differs`` where
+    the image before the change is not the one after the previous change; ``differing`` lists those columns.
+    """
+    cells = lambda image: F.transform(F.coalesce(image, F.array()), lambda c: F.struct(c["name"].alias("name"), F.when(~F.coalesce(c["is_null"], F.lit(False)), c["value"]).alias("value")))
+    image = F.when(F.col("op") == "INSERT", F.col("after")).otherwise(F.col("before"))
+    changes = cdc.change_rows(entries, ops=["INSERT", "UPDATE", "DELETE"]).select(
+        "entry_id", "pos", "table_name", "op", cdc.image_value(image, "id").alias("id"), cells(F.col("before")).alias("before"), cells(F.col("after")).alias("after")
+    )
+    in_order = Window.partitionBy("table_name", "id").orderBy("entry_id", "pos")
+    changes = changes.where("id is not null and table_name is not null")
+    changes = changes.withColumn("previous", F.lag(F.struct("entry_id", "pos", "op", "after")).over(in_order))
+    # A redelivered change directly follows its first copy, whose own predecessor is the true one.
+    copy = (F.col("previous.entry_id") == F.col("entry_id")) & (F.col("previous.pos") == F.col("pos"))
+    inserted, gone = F.col("op") == "INSERT", F.col("previous.op") == "DELETE"
+    unlike = F.array_union(F.array_except("before", "previous.after"), F.array_except("previous.after", "before"))
+    differing = F.array_sort(F.array_distinct(F.transform(unlike, lambda c: c["name"])))
+    reason = F.when(inserted & ~gone, "exists").when(~inserted & gone, "deleted").when(F.size("differing") > 0, "differs")
+    found = changes.where(F.col("previous").isNotNull() & ~copy).withColumn("differing", differing).withColumn("reason", reason)
+    return found.where("reason is not null").select(
+        "entry_id",
+        F.col("pos").alias("row_no"),
+        "table_name",
+        "id",
+        F.col("previous.entry_id").alias("previous_entry_id"),
+        "reason",
+        F.when(F.col("reason") == "differs", F.col("differing")).otherwise(F.array().cast("array<string>")).alias("differing"),
+    )

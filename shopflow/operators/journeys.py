@@ -98,27 +98,62 @@ def purchase_funnel(steps: DataFrame) -> DataFrame:
     return passed.groupBy("log_date").agg(*(F.count_if(F.col("last") >= step).alias(name) for step, name in zip(STEPS, names)))
 
 
-def channel_sales(orders: DataFrame, launches: DataFrame, lookback_ms: int = LOOKBACK_MS) -> DataFrame:
-    """Orders, buyers and amount by creation day and the channel of the buyer's last launch before the order.
+def last_before(orders: DataFrame, marks: DataFrame, lookback_ms: int) -> DataFrame:
+    """Each order with the last mark of its account, at most ``lookback_ms`` before it: ``uid, order, mark``.
 
-    A launch counts up to ``lookback_ms`` before the order; of launches at the same time the
-    later message does.  An order looks through its own hour and then at the last
-    launch of each earlier hour.  Orders without a launch share the row without channel.
+    ``orders`` has ``uid, ts, order`` and ``marks`` has ``uid, ts, mark``, where ``mark`` starts with ``ts, seq``: of marks at
+    the same time the later message counts.  An order looks through its own hour and then at the last
+    mark of each earlier hour.  Orders without a mark keep a null.
     """
-    orders = orders.where("create_date is not null").select("create_date", "user_id", "total_amount", order_ms(F.col("create_time")).alias("ts"))
-    launched = F.struct("ts", "seq", "ch").alias("launch")
-    both = orders.withColumn("order", F.struct("create_date", "total_amount")).select(F.col("user_id").alias("uid"), "ts", "order")
     searching = (F.col("uid").isNotNull()) & F.col("ts").isNotNull()
-    rows = both.where(searching).unionByName(launches.where("uid is not null").select("uid", "ts", launched), allowMissingColumns=True)
+    rows = orders.where(searching).unionByName(marks.where("uid is not null"), allowMissingColumns=True)
     rows = rows.withColumn("hour", F.floor(F.col("ts") / MS_PER_HOUR))
     within = Window.partitionBy("uid", "hour").orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    near = rows.withColumn("near", F.max("launch").over(within)).where("order is not null")
-    hours = rows.groupBy("uid", "hour").agg(F.max("launch").alias("latest"))
+    near = rows.withColumn("near", F.max("mark").over(within)).where("order is not null")
+    hours = rows.groupBy("uid", "hour").agg(F.max("mark").alias("latest"))
     earlier = Window.partitionBy("uid").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
     hours = hours.select("uid", "hour", F.max("latest").over(earlier).alias("earlier"))
-    found = near.join(hours, ["uid", "hour"]).withColumn("launch", F.coalesce("near", "earlier"))
-    channel = F.when(F.col("ts") - F.col("launch.ts") <= lookback_ms, F.col("launch.ch"))
-    credited = found.select("uid", "order.*", channel.alias("ch"))
-    credited = credited.unionByName(both.where(~searching).select("uid", "order.*"), allowMissingColumns=True)
+    found = near.join(hours, ["uid", "hour"]).withColumn("mark", F.coalesce("near", "earlier"))
+    found = found.select("uid", "order", F.when(F.col("ts") - F.col("mark.ts") <= lookback_ms, F.col("mark")).alias("mark"))
+    return found.unionByName(orders.where(~searching).select("uid", "order"), allowMissingColumns=True)
+
+
+def channel_sales(orders: DataFrame, launches: DataFrame, lookback_ms: int = LOOKBACK_MS) -> DataFrame:
+    """Orders, buyers and amount by creation day and the channel of the buyer's last launch before the order.
+
+    A launch counts up to ``lookback_ms`` before the order.  Orders without a launch share the row without channel.
+    """
+    placed = orders.where("create_date is not null").select(
+        F.col("user_id").alias("uid"), order_ms(F.col("create_time")).alias("ts"), F.struct("create_date", "total_amount").alias("order")
+    )
+    launched = launches.select("uid", "ts", F.struct("ts", "seq", "ch").alias("mark"))
+    credited = last_before(placed, launched, lookback_ms).select("uid", "order.*", "mark.ch")
     amount = F.coalesce(F.sum("total_amount"), F.lit(0)).cast(AMOUNT_SUM).alias("order_amount")
     return credited.groupBy("create_date", "ch").agg(F.count("*").alias("orders"), F.count_distinct("uid").alias("buyers"), amount)
+
+
+def coupon_payback(events: DataFrame, alerts: DataFrame, orders: DataFrame, lookback_ms: int = LOOKBACK_MS) -> DataFrame:
+    """What each day's coupon claims bring in orders, accounts caught in an alert of that day apart.
+
+    An order is credited to its buyer's last claim, up to ``lookback_ms`` before it, whatever became of the order.
+    """
+    claims = events.where("evid = 'coupon' and uid is not null").select("uid", "ts", "seq", "log_date")
+    caught = alerts.select("log_date", F.explode("uids").alias("uid")).distinct().withColumn("caught", F.lit(True))
+    claims = claims.join(caught, ["log_date", "uid"], "left").withColumn("flagged", F.col("caught").isNotNull())
+    placed = orders.select(F.col("user_id").alias("uid"), order_ms(F.col("create_time")).alias("ts"), F.struct("total_amount").alias("order"))
+    marks = claims.select("uid", "ts", F.struct("ts", "seq", "log_date", "flagged").alias("mark"))
+    credited = last_before(placed, marks, lookback_ms).where("mark is not null").select("uid", "order.*", "mark.log_date", "mark.flagged")
+    sales = credited.groupBy("log_date", "flagged").agg(
+        F.count("*").alias("orders"), F.count_distinct("uid").alias("buyers"), F.sum("total_amount").alias("amount")
+    )
+    counts = claims.groupBy("log_date", "flagged").agg(F.count("*").alias("claims"), F.count_distinct("uid").alias("accounts"))
+    none = F.lit(0)
+    return counts.join(sales, ["log_date", "flagged"], "left").select(
+        "log_date",
+        "flagged",
+        "claims",
+        "accounts",
+        F.coalesce("orders", none).cast("long").alias("orders"),
+        F.coalesce("buyers", none).cast("long").alias("buyers"),
+        F.coalesce("amount", none).cast(AMOUNT_SUM).alias("order_amount"),
+    )

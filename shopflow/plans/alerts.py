@@ -47,3 +47,8 @@ def alert_minute_throttle(
 def coupon_account_rings(spark: SparkSession, folder: str) -> DataFrame:
     """Devices grouped into rings linked by shared coupon-claiming accounts."""
     return alerts.account_rings(_events(spark, folder))
+
+
+def coupon_ring_alerts(spark: SparkSession, folder: str, min_devices: int = 3, min_accounts: int = 3) -> DataFrame:
+    """Each day's coupon alerts of rings with many devices and accounts."""
+    return alerts.ring_alerts(alert_minute_throttle(spark, folder), coupon_account_rings(spark, folder), min_devices, min_accounts)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators import cdc, journeys, logs
+from shopflow.plans.alerts import ALERT_FIELDS, alert_minute_throttle
 from shopflow.sources import tables
 
 
@@ -29,3 +30,10 @@ def channel_sales(spark: SparkSession, folder: str, lookback_ms: int = journeys.
     orders = cdc.parse_orders(tables.cdc_entries(spark, folder), ("id", "user_id", "create_time", "total_amount"))
     launches = logs.startup_logs(tables.app_logs(spark, folder), ("mid", "uid", "ch"))
     return journeys.channel_sales(orders, launches, lookback_ms)
+
+
+def coupon_payback_daily(spark: SparkSession, folder: str, lookback_ms: int = journeys.LOOKBACK_MS) -> DataFrame:
+    """What each day's coupon claims bring in orders, accounts caught in coupon alerts apart."""
+    events = logs.event_logs(tables.app_logs(spark, folder), ALERT_FIELDS)
+    orders = cdc.parse_orders(tables.cdc_entries(spark, folder), ("id", "user_id", "create_time", "total_amount"))
+    return journeys.coupon_payback(events, alert_minute_throttle(spark, folder), orders, lookback_ms)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from shopflow.plans.activity_sql import MESSAGES, STARTUPS
+from shopflow.plans.activity_sql import EVENTS, MESSAGES, STARTUPS
+from shopflow.plans.alerts_sql import THROTTLED_ALERTS_SQL
 from shopflow.plans.orders_sql import CHANGE_ROWS, ORDER_CURRENT_STATE_SQL, ORDERS, _cell, _fields
 
 RECORDS = """,
@@ -141,7 +142,76 @@ SELECT coalesce(c.id, p.order_id), order_status, c.total_amount, coalesce(n, 0),
             WHEN n IS NOT NULL AND amount IS DISTINCT FROM c.total_amount THEN 'amount_differs' ELSE 'ok' END
 FROM current c FULL JOIN paid p ON c.id = p.order_id"""
 
+ORDER_BACKLOG_SQL = "WITH " + CHANGE_ROWS + f""",
+changes AS (
+  SELECT entry_id, pos, op, change_time, {_cell("r.after", "order_status")} AS status, TRY_CAST({_cell("r.after", "total_amount")} AS DECIMAL(18, 2)) AS amount,
+         CASE WHEN op = 'DELETE' THEN {_cell("r.before", "id")} ELSE {_cell("r.after", "id")} END AS id
+  FROM crow WHERE table_name = 'order_info' AND op IN ('INSERT', 'UPDATE', 'DELETE')
+),
+days AS (SELECT CAST(unnest(generate_series(min(change_time)::DATE, max(change_time)::DATE, INTERVAL 1 DAY)) AS DATE) AS dt FROM changes),
+known AS (
+  SELECT dt, status, amount, op, row_number() OVER (PARTITION BY dt, id ORDER BY entry_id DESC, pos DESC) AS rn
+  FROM days JOIN changes ON change_time < dt + INTERVAL 1 DAY
+)
+SELECT dt, status, count(*), coalesce(sum(amount), 0) FROM known WHERE rn = 1 AND op <> 'DELETE' GROUP BY dt, status"""
+
+_VALUES = "list_transform(list_filter({}, lambda c: c.name = n), lambda c: CASE WHEN NOT c.is_null THEN c.value END)"
+
+FEED_BREAKS_SQL = "WITH " + CHANGE_ROWS + f""",
+changes AS (
+  SELECT entry_id, pos, table_name, op, coalesce(r.before, []) AS before, coalesce(r.after, []) AS after,
+         CASE WHEN op = 'INSERT' THEN {_cell("r.after", "id")} ELSE {_cell("r.before", "id")} END AS id
+  FROM crow WHERE op IN ('INSERT', 'UPDATE', 'DELETE') AND table_name IS NOT NULL
+),
+followed AS (
+  SELECT *, lag(entry_id) OVER w AS last_id, lag(op) OVER w AS last_op, lag(after) OVER w AS last_after
+  FROM changes WHERE id IS NOT NULL WINDOW w AS (PARTITION BY table_name, id ORDER BY entry_id, pos)
+),
+compared AS (
+  SELECT *, list_sort(list_filter(list_distinct(list_transform(list_concat(before, last_after), lambda c: c.name)),
+                                  lambda n: {_VALUES.format("before")} IS DISTINCT FROM {_VALUES.format("last_after")})) AS differing
+  FROM followed WHERE last_id IS NOT NULL
+),
+judged AS (
+  SELECT *, CASE WHEN op = 'INSERT' AND last_op <> 'DELETE' THEN 'exists' WHEN op <> 'INSERT' AND last_op = 'DELETE' THEN 'deleted'
+                 WHEN len(differing) > 0 THEN 'differs' END AS reason
+  FROM compared
+)
+SELECT entry_id, pos, table_name, id, last_id, reason, CASE WHEN reason = 'differs' THEN differing ELSE [] END FROM judged WHERE reason IS NOT NULL"""
+
+BUYER_SEGMENTS_SQL = "WITH current AS (" + ORDER_CURRENT_STATE_SQL + "), " + ORDERS + """,
+buyers AS (
+  SELECT c.user_id, count(*) AS orders, coalesce(sum(c.total_amount), 0) AS amount, DATE '2024-05-15' - max(o.create_date) AS days_since
+  FROM current c JOIN orders o ON o.id = c.id
+  WHERE c.order_status IN ('PAID', 'SHIPPED') AND c.user_id IS NOT NULL AND o.create_date <= DATE '2024-05-15' GROUP BY c.user_id
+)
+SELECT *, 1 + 5 * (rank() OVER (ORDER BY days_since DESC) - 1) // count(*) OVER (), 1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER (),
+       1 + 5 * (rank() OVER (ORDER BY amount) - 1) // count(*) OVER ()
+FROM buyers"""
+
+COUPON_PAYBACK_SQL = "WITH alerts AS (" + THROTTLED_ALERTS_SQL + "), " + EVENTS + ", " + ORDERS + """,
+caught AS (SELECT DISTINCT log_date, unnest(uids) AS uid FROM alerts),
+claims AS (
+  SELECT e.seq, e.ts, e.uid, e.log_date, c.uid IS NOT NULL AS flagged
+  FROM ev e LEFT JOIN caught c ON c.uid = e.uid AND c.log_date = e.log_date WHERE e.evid = 'coupon' AND e.uid IS NOT NULL
+),
+placed AS (SELECT id, user_id, total_amount, epoch_ms(try_strptime(create_time, '%Y-%m-%d %H:%M:%S')) AS at FROM orders),
+credited AS (
+  SELECT * FROM (
+    SELECT p.*, c.log_date, c.flagged, row_number() OVER (PARTITION BY p.id ORDER BY c.ts DESC, c.seq DESC) AS rn
+    FROM placed p JOIN claims c ON c.uid = p.user_id AND c.ts BETWEEN p.at - 86400000 AND p.at
+  ) WHERE rn = 1
+),
+sales AS (SELECT log_date, flagged, count(*) AS orders, count(DISTINCT user_id) AS buyers, sum(total_amount) AS amount FROM credited GROUP BY ALL),
+counts AS (SELECT log_date, flagged, count(*) AS claims, count(DISTINCT uid) AS accounts FROM claims GROUP BY ALL)
+SELECT log_date, flagged, claims, accounts, coalesce(orders, 0), coalesce(buyers, 0), coalesce(amount, 0)
+FROM counts LEFT JOIN sales USING (log_date, flagged)"""
+
 STATEMENTS = {
+    "order_backlog_daily": ORDER_BACKLOG_SQL,
+    "change_feed_breaks": FEED_BREAKS_SQL,
+    "buyer_value_segments": BUYER_SEGMENTS_SQL,
+    "coupon_payback_daily": COUPON_PAYBACK_SQL,
     "unpaid_order_stream": UNPAID_ORDERS_SQL,
     "payment_reconciliation": PAYMENT_RECONCILIATION_SQL,
     "device_sessions": DEVICE_SESSIONS_SQL,

@@ -63,4 +63,9 @@ JOBS = {
     "user_history": history.user_history,
     "order_fulfilment_daily": history.order_fulfilment_daily,
     "sku_bought_together": history.sku_bought_together,
+    "coupon_ring_alerts": alerts.coupon_ring_alerts,
+    "coupon_payback_daily": journeys.coupon_payback_daily,
+    "order_backlog_daily": history.order_backlog_daily,
+    "change_feed_breaks": history.change_feed_breaks,
+    "buyer_value_segments": history.buyer_value_segments,
 }
