@@ -29,7 +29,8 @@ def coupon_window_candidates(
     min_accounts: int = alerts.MIN_ACCOUNTS,
 ) -> DataFrame:
     """Sliding windows where enough accounts claimed coupons on one device without a click."""
-    return alerts.coupon_windows(_events(spark, folder), window_ms, slide_ms, min_accounts)
+    buckets = alerts.stored_buckets(_events(spark, folder), slide_ms)
+    return alerts.coupon_windows(buckets, window_ms, slide_ms, min_accounts)
 
 
 def alert_minute_throttle(
@@ -40,8 +41,7 @@ def alert_minute_throttle(
     min_accounts: int = alerts.MIN_ACCOUNTS,
 ) -> DataFrame:
     """At most one coupon alert per device and minute, the last one winning."""
-    candidates = alerts.coupon_windows(_events(spark, folder), window_ms, slide_ms, min_accounts)
-    return alerts.throttle_per_minute(candidates)
+    return alerts.throttle_per_minute(coupon_window_candidates(spark, folder, window_ms, slide_ms, min_accounts))
 
 
 def coupon_account_rings(spark: SparkSession, folder: str) -> DataFrame:

@@ -108,7 +108,7 @@ def test_ring_alerts_need_devices_and_accounts(spark):
     # Devices a and b share account 3; device z has many accounts of its own.
     rows = [claim(i, mid, uid) for i, (mid, uid) in enumerate(["a1", "a2", "a3", "b3", "b4", "b5", "z6", "z7", "z8", "z9"])]
     events = claims_of(spark, rows)
-    throttled = alerts.throttle_per_minute(alerts.coupon_windows(events, slide_ms=30_000))
+    throttled = alerts.throttle_per_minute(alerts.coupon_windows(alerts.event_buckets(events, 30_000), slide_ms=30_000))
     rings = alerts.account_rings(events)
     (row,) = alerts.ring_alerts(throttled, rings, 2, 3).collect()
     assert (row["ring_id"], row["ring_devices"], row["ring_accounts"], row["alert_devices"], row["alert_accounts"]) == ("a", 2, 5, 2, 5)

@@ -6,7 +6,7 @@ import io
 import pytest
 from registry import JOBS
 
-from shopflow.plans import activity, orders, search
+from shopflow.plans import activity, alerts, orders, search
 from shopflow.session import new_run_dir
 from shopflow.sources import store
 
@@ -51,3 +51,9 @@ def test_day_partition_is_pruned(spark, small_folder):
 def test_page_is_a_bounded_top_k(spark, small_folder):
     text = plan_text(search.sale_page(spark, small_folder))
     assert "TakeOrderedAndProject" in text
+
+
+def test_coupon_windows_parse_the_logs_once(spark, small_folder):
+    """The windows read stored buckets; nothing of the raw table is left in their plan."""
+    plan = alerts.coupon_window_candidates(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
+    assert "Scan parquet" not in plan and "Scan ExistingRDD" in plan

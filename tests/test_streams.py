@@ -151,7 +151,7 @@ def test_sale_detail_stream_equals_batch(spark, small_folder, entries_path, scra
 def test_alert_stream_equals_batch(spark, small_folder, logs_path, scratch):
     _run(alerts.start_alerts(spark, logs_path, scratch, f"{scratch}/ck", slide_ms=30_000, max_files=1))
     events = logs.event_logs(tables.app_logs(spark, small_folder), ("mid", "uid", "evid", "itemid"))
-    want = alert_ops.throttle_per_minute(alert_ops.coupon_windows(events, slide_ms=30_000))
+    want = alert_ops.throttle_per_minute(alert_ops.coupon_windows(alert_ops.event_buckets(events, 30_000), slide_ms=30_000))
     got = alerts.read_alerts(spark, scratch) if os.path.isdir(f"{scratch}/alerts") else None
     if got is None:
         assert want.count() == 0
