@@ -207,7 +207,20 @@ counts AS (SELECT log_date, flagged, count(*) AS claims, count(DISTINCT uid) AS
 SELECT log_date, flagged, claims, accounts, coalesce(orders, 0), coalesce(buyers, 0), coalesce(amount, 0)
 FROM counts LEFT JOIN sales USING (log_date, flagged)"""
 
+ERASED_ORDERS_SQL = "WITH " + ORDERS + f""",
+accounts AS (
+  SELECT id, arg_max(op, (entry_id, pos)) AS op FROM (
+    SELECT entry_id, pos, op, CASE WHEN op = 'DELETE' THEN {_cell("r.before", "id")} ELSE {_cell("r.after", "id")} END AS id
+    FROM crow WHERE table_name = 'user_info' AND op IN ('INSERT', 'UPDATE', 'DELETE')
+  ) GROUP BY id
+),
+gone AS (SELECT id AS gone_id FROM accounts WHERE op = 'DELETE')
+SELECT id, user_id, province_id, CASE WHEN gone_id IS NULL THEN consignee END, CASE WHEN gone_id IS NULL THEN consignee_tel END, order_status,
+       payment_way, CASE WHEN gone_id IS NULL THEN delivery_address END, create_time, total_amount, create_date, create_hour, ingest_ts
+FROM orders LEFT JOIN gone ON gone_id = user_id WHERE id IS NOT NULL"""
+
 STATEMENTS = {
+    "deleted_user_erasure": ERASED_ORDERS_SQL,
     "order_backlog_daily": ORDER_BACKLOG_SQL,
     "change_feed_breaks": FEED_BREAKS_SQL,
     "buyer_value_segments": BUYER_SEGMENTS_SQL,

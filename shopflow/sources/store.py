@@ -93,6 +93,34 @@ def _partition_filter(partition_col: str, values) -> F.Column:
     return cond
 
 
+def _finish_swap(spark: SparkSession, path: str, partition_col: str) -> None:
+    """Put partitions in place whose rows were staged in full but not swapped in."""
+    staging = f"{path.rstrip('/')}_staging"
+    if is_complete(spark, staging) and not (left := spark.read.parquet(staging)).isEmpty():
+        write_partitions(left, path, partition_col)
+
+
+def _swap(spark: SparkSession, rows: DataFrame, path: str, partition_col: str, values) -> None:
+    """Stage ``rows`` and put them in place of the partitions ``values``."""
+    staging = f"{path.rstrip('/')}_staging"
+    rows.write.mode("overwrite").parquet(staging)
+    staged = spark.read.parquet(staging)
+    written = {r[0] for r in staged.select(partition_col).distinct().collect()}
+    emptied = [(value,) for value in values if value not in written]
+    markers = spark.createDataFrame(emptied, StructType([staged.schema[partition_col]]))
+    write_partitions(staged.unionByName(markers, allowMissingColumns=True), path, partition_col)
+    spark.createDataFrame([], staged.schema).write.mode("overwrite").parquet(staging)
+
+
+def rewrite(spark: SparkSession, path: str, partition_col: str, touched, change) -> None:
+    """Replace the partitions that hold a row of ``touched(rows)`` by ``change(rows)``; the others are not read again."""
+    _finish_swap(spark, path, partition_col)
+    rows = read_stored(spark, path)
+    values = [r[0] for r in touched(rows).select(partition_col).distinct().collect()]
+    if values:
+        _swap(spark, change(rows.where(_partition_filter(partition_col, values))), path, partition_col, values)
+
+
 def upsert(
     spark: SparkSession,
     batch: DataFrame,
@@ -122,9 +150,7 @@ def upsert(
         keys_move = partition_col not in key_cols
     reduce = reduce or (lambda rows: latest_per_key(rows, key_cols, order_cols))
     batch = batch.select(*sorted(batch.columns, key=lambda c: (c == partition_col, c not in key_cols)))
-    staging = f"{path.rstrip('/')}_staging"
-    if is_complete(spark, staging) and not (left := spark.read.parquet(staging)).isEmpty():
-        write_partitions(left, path, partition_col)
+    _finish_swap(spark, path, partition_col)
     if not table_exists(spark, path):
         write_partitions(reduce(batch), path, partition_col)
         return
@@ -148,14 +174,7 @@ def upsert(
     in_touched = stored.where(_partition_filter(partition_col, values))
     if gone is not None:
         in_touched = in_touched.join(gone, key_cols, "left_anti")
-    merged = reduce(in_touched.unionByName(batch))
-    merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    written = {r[0] for r in staged.select(partition_col).distinct().collect()}
-    emptied = [(value,) for value in values if value not in written]
-    markers = spark.createDataFrame(emptied, StructType([staged.schema[partition_col]]))
-    write_partitions(staged.unionByName(markers, allowMissingColumns=True), path, partition_col)
-    spark.createDataFrame([], staged.schema).write.mode("overwrite").parquet(staging)
+    _swap(spark, reduce(in_touched.unionByName(batch)), path, partition_col, values)
 
 
 def with_document_keys(batch: DataFrame, id_col: str, key_col: str, batch_id: int) -> DataFrame:

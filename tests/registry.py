@@ -68,4 +68,5 @@ JOBS = {
     "order_backlog_daily": history.order_backlog_daily,
     "change_feed_breaks": history.change_feed_breaks,
     "buyer_value_segments": history.buyer_value_segments,
+    "deleted_user_erasure": streams.deleted_user_erasure,
 }

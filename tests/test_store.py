@@ -2,14 +2,17 @@
 
 import datetime as dt
 import os
+import pathlib
 
 import pytest
+from builders import entries_df, entry, insert, order_image, user_image
 from oracle import spark_rows
 from pyspark.sql import functions as F
 
 from shopflow.operators.search import page_bounds
 from shopflow.sources import store
 from shopflow.sources.documents import read_documents, write_documents
+from shopflow.streaming import erasure, orders
 from shopflow.streaming.state import keep_on_time
 
 SCHEMA = "k string, v string, n bigint, d date"
@@ -126,3 +129,29 @@ def test_rows_of_one_entry_do_not_make_each_other_late(spark):
     rows = spark.createDataFrame([(1, 0, 9_000), (1, 1, 10), (2, 0, 20), (2, 1, 8_990)], "entry_id long, pos int, t long")
     kept = keep_on_time(rows, ["entry_id", "pos"], "t", 100)
     assert sorted((r.entry_id, r.pos) for r in kept.collect()) == [(1, 0), (1, 1), (2, 1)]
+
+
+def test_erasure_blanks_only_deleted_accounts_and_touches_only_their_days(spark, scratch):
+    """All accounts and orders here are made up."""
+    user = lambda i: user_image(i)
+    feed = [
+        insert(1, "2024-05-01 10:00:00", "user_info", user("1"), user("2"), user("3")),
+        insert(2, "2024-05-01 10:00:00", "order_info", order_image("a", "2024-05-01 10:00:00", user_id="1"), order_image("b", "2024-05-01 11:00:00", user_id="2")),
+        insert(3, "2024-05-02 10:00:00", "order_info", order_image("c", "2024-05-02 10:00:00", user_id="3"), order_image("d", "2024-05-02 10:00:00", user_id=None)),
+        entry(4, "2024-05-03 10:00:00", "user_info", "DELETE", [(user("1"), []), (user("3"), [])]),
+        insert(5, "2024-05-03 11:00:00", "user_info", user("3")),  # came back
+    ]
+    entries = entries_df(spark, feed + feed[3:4])
+    orders.order_batch(spark, entries, 0, scratch)
+    orders.user_batch(spark, entries, scratch, 4)
+    files = lambda: {path: path.stat().st_mtime_ns for path in pathlib.Path(scratch).rglob("*.parquet") if "staging" not in str(path)}
+    before, first = orders.read_orders(spark, scratch).collect(), files()
+    erasure.erase_accounts(spark, erasure.deleted_accounts(entries), scratch)
+    after, second = orders.read_orders(spark, scratch).collect(), files()
+    blank = lambda row: tuple(None if name in erasure.PERSONAL and row["user_id"] == "1" else row[name] for name in row.asDict())
+    assert {tuple(row) for row in after} == {blank(row) for row in before} and len(after) == 4
+    assert {row["id"] for row in orders.read_user_state(spark, scratch).collect()} == {"2", "3"}
+    kept_day = [path for path in first if "create_date=2024-05-02" in str(path)]
+    assert kept_day and all(second.get(path) == first[path] for path in kept_day)
+    erasure.erase_accounts(spark, erasure.deleted_accounts(entries), scratch)
+    assert files() == second
