@@ -34,6 +34,8 @@ FIRST_TEXTS = 1500
 FIRST_PASSES = 12
 PRIOR_TOKENS = 2000.0
 BATCH_TOKENS = 500_000
+#: Parts of the expected counts that are summed by tasks of their own.
+SLICES = 64
 SMOOTHING = 0.1
 #: No word holds a blank, so this one can stand for the end of a text.
 END = b" "
@@ -179,7 +181,17 @@ def _expected_counts(batches: Iterator[pa.RecordBatch], sent) -> Iterator[pa.Rec
         for _, steps in batches_of(batch.column(0).to_pylist()):
             total = total + model.expected(steps)
     if not isinstance(total, int):
-        yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["counts"])
+        slices = np.array_split(total.astype(np.float32), SLICES)
+        yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array([part.tobytes() for part in slices], pa.binary())], ["slice", "counts"])
+
+
+def _sum_slice(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum of one slice of the counts over all tasks."""
+    total, number = 0, None
+    for batch in parts:
+        for number, counts in zip(*batch.columns):
+            total = total + np.frombuffer(counts.as_py(), np.float32).astype(np.float64)
+    yield pa.RecordBatch.from_arrays([pa.array([number.as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["slice", "counts"])
 
 
 def _likelihood(batches: Iterator[pa.RecordBatch], sent) -> Iterator[pa.RecordBatch]:
@@ -210,9 +222,10 @@ def train(encoded: DataFrame, shares: np.ndarray) -> MarkovModel:
     model = first_model([bytes(row[0]) for row in first.select("symbols").toLocalIterator()], shares)
     for _ in range(PASSES if total else 0):
         sent = context.broadcast(model)
-        counts = encoded.select("symbols").mapInArrow(lambda batches, sent=sent: _expected_counts(batches, sent), "counts binary")
-        summed = counts.rdd.map(lambda row: np.frombuffer(row[0], np.float32).astype(np.float64)).treeReduce(np.add)
-        model = MarkovModel.estimate(summed.reshape(-1, STATES), shares)
+        counts = encoded.select("symbols").mapInArrow(lambda batches, sent=sent: _expected_counts(batches, sent), "slice int, counts binary")
+        # The driver gets one array, however many tasks counted.
+        summed = counts.groupBy("slice").applyInArrow(_sum_slice, "slice int, counts binary").orderBy("slice").collect()
+        model = MarkovModel.estimate(np.frombuffer(b"".join(row["counts"] for row in summed)).reshape(-1, STATES), shares)
     return model
 
 
