@@ -287,3 +287,17 @@ def test_late_earlier_launch_replaces_the_stored_one(spark, scratch):
         seen.append([(r.ts % 60_000, r.log_hour) for r in devices.read_device_days(spark, scratch).collect()])
     assert seen == [[(20_000, "00")], [(10_000, "00")], [(10_000, "00")]]
     assert [r.devices for r in devices.read_hourly(spark, scratch).collect()] == [1]
+
+
+def test_late_click_moves_the_last_alert_of_a_minute_back(spark, scratch):
+    from builders import event, logs_df
+
+    # Made-up claims of three accounts; the click that comes later ends the alert after 10:00:30.
+    claims = [(i, f"2024-05-01 10:00:0{i}.000", event("m", "coupon", uid=str(i))) for i in (1, 2, 3)]
+    click = [(4, "2024-05-01 10:00:31.000", event("m", "clickItem", uid="1"))]
+    seen = []
+    for bid, rows in enumerate((claims, click, click)):
+        alerts.alert_batch(spark, logs_df(spark, rows), bid, scratch, 300_000, 3_000, 3)
+        found = {r.minute[-5:]: r.ts // 1000 % 3600 for r in alerts.read_alerts(spark, scratch).collect()}
+        seen.append((len(found), found["10:00"]))
+    assert seen == [(6, 57), (1, 30), (1, 30)]
