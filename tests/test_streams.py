@@ -301,3 +301,23 @@ def test_late_click_moves_the_last_alert_of_a_minute_back(spark, scratch):
         found = {r.minute[-5:]: r.ts // 1000 % 3600 for r in alerts.read_alerts(spark, scratch).collect()}
         seen.append((len(found), found["10:00"]))
     assert seen == [(6, 57), (1, 30), (1, 30)]
+
+
+@pytest.fixture()
+def cached(spark, monkeypatch):
+    """The frames that a job puts into Spark's cache, whose blocks one task reads whole."""
+    frames, kind = [], type(spark.range(0))
+    monkeypatch.setattr(kind, "persist", lambda self, *level: frames.append(self) or self)
+    return frames
+
+
+def test_log_routing_does_not_cache_parsed_bodies(spark, scratch, cached):
+    from builders import logs_df, startup
+    from shopflow.streaming import ingest
+
+    # Made-up messages; one comes twice.
+    rows = [(1, "2024-05-01 00:00:01.000", startup("m")), (2, "2024-05-01 00:00:02.000", "[1]")]
+    ingest.route_log_batch(logs_df(spark, rows + rows[:1]), 0, scratch)
+    assert [(r.seq, r.topic) for r in ingest.read_messages(spark, scratch).collect()] == [(1, "startup")]
+    assert [(r.seq, r.body, r.reason) for r in spark.read.parquet(f"{scratch}/rejects").collect()] == [(2, "[1]", "not_json")]
+    assert cached == []
