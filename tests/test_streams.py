@@ -321,3 +321,14 @@ def test_log_routing_does_not_cache_parsed_bodies(spark, scratch, cached):
     assert [(r.seq, r.topic) for r in ingest.read_messages(spark, scratch).collect()] == [(1, "startup")]
     assert [(r.seq, r.body, r.reason) for r in spark.read.parquet(f"{scratch}/rejects").collect()] == [(2, "[1]", "not_json")]
     assert cached == []
+
+
+def test_device_days_do_not_cache_decoded_logs(spark, scratch, cached):
+    from builders import logs_df, startup
+
+    # Made-up launches, one of them without a device.
+    rows = [(1, "2024-05-01 07:00:01.000", startup("m")), (2, "2024-05-01 08:00:02.000", startup("m")), (3, "2024-05-01 09:00:00.000", startup(""))]
+    devices.device_day_batch(spark, logs_df(spark, rows), 0, scratch)
+    assert [(r.mid, r.log_hour) for r in devices.read_device_days(spark, scratch).collect()] == [("m", "07")]
+    assert [(r.seq, r.reason) for r in spark.read.parquet(f"{scratch}/rejects").collect()] == [(3, "no_device")]
+    assert cached == []
