@@ -23,10 +23,12 @@ def log_archive_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every valid log as a stamped JSON line per receive day, twice, and read it back.
 
     The second write of the same input replaces the same day folders, so the
-    archive holds each line once.
+    archive holds each line once.  The lines are stamped once and stored for
+    both writes.
     """
-    out = new_run_dir(spark, "log-archive")
-    lines = logs.archive_lines(tables.app_logs(spark, folder))
+    run = new_run_dir(spark, "log-archive")
+    out = f"{run}/archive"
+    lines = store.staged(logs.archive_lines(tables.app_logs(spark, folder)), f"{run}/lines")
     write_archive(lines, out)
     write_archive(lines, out)
     return read_archive(spark, out)

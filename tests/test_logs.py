@@ -129,3 +129,15 @@ def test_archive_keeps_other_batches_of_a_day(spark, scratch):
     for batch_id, line in ((0, "a"), (1, "b"), (1, "b")):
         write_archive(spark.sql(f"select date'2024-05-01' as dt, '{line}' as line"), scratch, batch_id)
     assert sorted(r.line for r in read_archive(spark, scratch).collect()) == ["a", "b"]
+
+
+def test_archive_is_compressed_and_reads_back(spark, scratch):
+    import glob
+
+    from shopflow.sources.archive import read_archive, write_archive
+
+    lines = spark.sql("select date'2024-05-01' as dt, concat('made-up line ', id) as line from range(3)")
+    for _ in range(2):
+        write_archive(lines, scratch)
+    assert sorted(r.line for r in read_archive(spark, scratch).collect()) == ["made-up line 0", "made-up line 1", "made-up line 2"]
+    assert glob.glob(f"{scratch}/dt=2024-05-01/*/*.txt.gz") and not glob.glob(f"{scratch}/dt=*/*/*.txt")
