@@ -332,3 +332,24 @@ def test_device_days_do_not_cache_decoded_logs(spark, scratch, cached):
     assert [(r.mid, r.log_hour) for r in devices.read_device_days(spark, scratch).collect()] == [("m", "07")]
     assert [(r.seq, r.reason) for r in spark.read.parquet(f"{scratch}/rejects").collect()] == [(3, "no_device")]
     assert cached == []
+
+
+def test_independent_jobs_start_before_one_is_waited_for():
+    seen = []
+
+    class Job:
+        def __init__(self, name):
+            self.name = name
+            seen.append(f"start {name}")
+
+        def awaitTermination(self):
+            seen.append(f"wait {self.name}")
+
+        def exception(self):
+            return None
+
+        def stop(self):
+            seen.append(f"stop {self.name}")
+
+    streams._run_all(lambda: Job("a"), lambda: Job("b"))
+    assert seen == ["start a", "start b", "wait a", "wait b", "stop a", "stop b"]
