@@ -353,3 +353,13 @@ def test_independent_jobs_start_before_one_is_waited_for():
 
     streams._run_all(lambda: Job("a"), lambda: Job("b"))
     assert seen == ["start a", "start b", "wait a", "wait b", "stop a", "stop b"]
+
+
+def test_hourly_devices_do_not_cache_decoded_logs(spark, scratch, cached):
+    from builders import logs_df, startup
+
+    # Made-up launches of two devices.
+    rows = [(1, "2024-05-01 07:00:01.000", startup("m")), (2, "2024-05-01 08:00:02.000", startup("n"))]
+    devices.device_day_batch(spark, logs_df(spark, rows), 0, scratch)
+    assert sorted((r.log_hour, r.devices) for r in devices.read_hourly(spark, scratch).collect()) == [("07", 1), ("08", 1)]
+    assert cached == []
