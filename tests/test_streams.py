@@ -363,3 +363,14 @@ def test_hourly_devices_do_not_cache_decoded_logs(spark, scratch, cached):
     devices.device_day_batch(spark, logs_df(spark, rows), 0, scratch)
     assert sorted((r.log_hour, r.devices) for r in devices.read_hourly(spark, scratch).collect()) == [("07", 1), ("08", 1)]
     assert cached == []
+
+
+def test_seen_devices_do_not_cache_decoded_logs(spark, scratch, cached):
+    from builders import logs_df, startup
+    from shopflow.sources import store
+
+    # Made-up launches of one device, in two batches.
+    for bid in range(2):
+        devices.device_day_batch(spark, logs_df(spark, [(bid, f"2024-05-01 07:00:0{bid}.000", startup("m"))]), bid, scratch)
+    assert [r.mid for r in store.read_stored(spark, f"{scratch}/seen").collect()] == ["m"]
+    assert cached == []
