@@ -12,19 +12,19 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from shopflow.llm.common import read_documents
+from shopflow.llm.word_ids import WordIds
 
 END_ID = 1
 LONGEST = 2048
-#: Words that a task remembers the ids of before it starts anew.
-KNOWN_WORDS = 700_000
 DOCUMENTS_PER_BATCH = 512
+#: Lowers A-Z and makes every blank a space.
+SAME_BYTES = bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\x0b\x0c\r", b"     "))
 
 
 def piece_lengths(tokens: int, longest: int = LONGEST) -> list[int]:
@@ -34,40 +34,15 @@ def piece_lengths(tokens: int, longest: int = LONGEST) -> list[int]:
     return [longest] * full + [1 << d for d in digits if rest >> d & 1]
 
 
-class WordTable:
-    """Token ids of texts, as little-endian 32-bit numbers.
-
-    The vocabulary drops white space and never joins across it, and it ignores
-    case, so a text's ids are those of its lowered words in order, and each word is
-    tokenized once.  A point or comma after a letter is a token of its own.
-    """
+class WordTable(WordIds):
+    """Token ids by a vocabulary that ignores case and drops white space."""
 
     def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.words: dict[bytes, bytes] = {}
-
-    def _learn(self, words: set[bytes]) -> None:
-        ended = {word for word in words if word[-1:] in b".,;:!?" and word[-2:-1].isalnum()}
-        plain = (words - ended) | {part for word in ended for part in (word[:-1], word[-1:]) if part not in self.words}
-        plain = list(plain)
-        for word, found in zip(plain, self.tokenizer.encode_batch_fast([word.decode() for word in plain], add_special_tokens=False)):
-            self.words[word] = np.array(found.ids, "<u4").tobytes()
-        for word in ended:
-            self.words[word] = self.words[word[:-1]] + self.words[word[-1:]]
-
-    def ids(self, text: str) -> bytes:
-        data = text.encode()
-        # Special tokens, which start so, are the only ones that depend on case.
-        words = (data if b"<|" in data else data.lower()).split()
-        new = {word for word in words if word not in self.words}
-        if new:
-            self._learn(new)
-        ids = b"".join(map(self.words.__getitem__, words))
-        if len(self.words) > KNOWN_WORDS:
-            self.words.clear()
-        return ids
+        super().__init__(vocabulary, SAME_BYTES)
+
+    def ids(self, texts: str | list[str]) -> bytes | list[bytes]:
+        """The ids of a text, or of each text of a list."""
+        return super().ids([texts])[0] if isinstance(texts, str) else super().ids(texts)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], vocabulary: str, longest: int, names: list[str]) -> Iterator[pa.RecordBatch]:
@@ -77,8 +52,8 @@ def _cut(batches: Iterator[pa.RecordBatch], vocabulary: str, longest: int, names
         for at in range(0, whole.num_rows, DOCUMENTS_PER_BATCH):
             batch = whole.slice(at, DOCUMENTS_PER_BATCH)
             rows, starts, lengths, ids, totals = [], [], [], [], []
-            for row, text in enumerate(batch.column(1)):
-                tokens = table.ids(text.as_py() or "") + END_ID.to_bytes(4, "little")
+            for row, tokens in enumerate(table.ids([text or "" for text in batch.column(1).to_pylist()])):
+                tokens += END_ID.to_bytes(4, "little")
                 start = 0
                 for length in piece_lengths(len(tokens) // 4, longest):
                     rows.append(row)

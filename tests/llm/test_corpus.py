@@ -67,6 +67,21 @@ def test_words_have_the_ids_of_the_whole_text(text):
     assert np.frombuffer(table.ids(text), "<u4").tolist() == table.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_signs_after_a_word_do_not_make_it_a_new_one(monkeypatch):
+    table = packing.WordTable(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer, given = table.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(table, "tokenizer", Watched())
+    text = "A word,&&& word$$$ Word!!\nword..."
+    assert np.frombuffer(table.ids(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert sum("word" in each for each in given) == 1
+
+
 def check_passages(rows, found):
     first = {}
     for doc_id, text in rows:
