@@ -32,6 +32,21 @@ def test_words_have_the_ids_of_the_whole_text(vocabulary):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in table.ids(texts)] == whole
 
 
+def test_signs_after_a_word_do_not_make_it_a_new_one(vocabulary, monkeypatch):
+    table = exact_fill.WordIds(vocabulary)
+    tokenizer, given = table.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(table, "tokenizer", Watched())
+    text = "A word, word. word!? word"
+    assert np.frombuffer(table.ids([text])[0], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert sum("word" in each for each in given) == 1
+
+
 def test_filling_is_an_exact_round_trip(spark, vocabulary):
     from tokenizers import Tokenizer
 
