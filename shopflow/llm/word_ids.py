@@ -22,6 +22,8 @@ def _is_one_of(signs: bytes) -> np.ndarray:
 BLANK = _is_one_of(b" \t\n\x0b\x0c\r")
 SIGN = _is_one_of(b"!\"#$%&'()*+,-./:;=?@")
 ALPHANUMERIC = _is_one_of(bytes(byte for byte in range(128) if chr(byte).isalnum()))
+#: The blank in byte-level vocabularies.
+BLANK_SIGN = "\u0120"
 #: First bytes of the two and three bytes long characters among which there is more white space.
 SPACE_OF_TWO, SPACE_OF_THREE = _is_one_of(b"\xc2"), _is_one_of(b"\xe1\xe2\xe3")
 
@@ -49,13 +51,35 @@ class WordIds:
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.alike = alike
+        # Words of letters are told apart by the mark that tokens bear at a word's end or for the blank before it.
+        self.suffix = self.tokenizer.model.end_of_word_suffix
+        vocabulary = self.tokenizer.get_vocab()
+        self.marked = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.marked[[at for token, at in vocabulary.items() if (token.endswith(self.suffix) if self.suffix else token[0] == BLANK_SIGN)]] = True
         self.known: dict[str, bytes] = {}
 
+    def _new_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words; those of a blank and letters are tokenized as one text, which costs less than a call for each."""
+        joined = [at for at, word in enumerate(words) if word[0] == " " and word[1:].lower().isalpha()]
+        others = sorted(set(range(len(words))).difference(joined))
+        texts = ["".join([words[at] for at in joined]), *(words[at] for at in others)]
+        first, *rest = [np.array(encoded.ids, "<u4") for encoded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        edges = np.flatnonzero(self.marked[first]) + bool(self.suffix)
+        edges = [0, *edges.tolist()] if self.suffix else [*edges.tolist(), len(first)]
+        if len(edges) != len(joined) + 1:  # some letters are signs to this vocabulary
+            return [np.array(encoded.ids, "<u4").tobytes() for encoded in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        found, data = [b""] * len(words), first.tobytes()
+        for at, start, end in zip(joined, edges, edges[1:]):
+            found[at] = data[4 * start : 4 * end]
+        for at, ids in zip(others, rest):
+            found[at] = ids.tobytes()
+        return found
+
     def _word_ids(self, words: list[str]) -> list[bytes]:
         found = list(map(self.known.get, words))
         new = [at for at, ids in enumerate(found) if ids is None]
-        for at, encoded in zip(new, self.tokenizer.encode_batch_fast([words[at] for at in new], add_special_tokens=False)):
-            found[at] = np.array(encoded.ids, "<u4").tobytes()
+        for at, ids in zip(new, self._new_ids([words[at] for at in new])):
+            found[at] = ids
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         self.known.update((words[at], found[at]) for at in new if len(words[at]) <= KNOWN_LENGTH)

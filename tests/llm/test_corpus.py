@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopflow.llm import exact_dedup, language_model, line_dedup, mixing, ngram_join, packing, quality, substring_dedup, toxicity, urls
+from shopflow.llm.word_ids import WordIds
 
 WORDS = [a + b for a in ("an", "ber", "co", "du", "el", "fi", "go", "hu", "ik", "jo") for b in ("ra", "sel", "tim", "ù", "vo", "wex", "Yn")]
 
@@ -82,6 +83,22 @@ def test_signs_after_a_word_do_not_make_it_a_new_one(monkeypatch):
     assert sum("word" in each for each in given) == 1
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k", "byte_bpe_50k"])
+@pytest.mark.parametrize("text, calls", [(" many unlike words, élan été übermorgen слово", 2), (" words \u0958\u0932 İstanbul ab\u0301c ª end", None)])
+def test_words_of_letters_are_tokenized_together(name, text, calls, monkeypatch):
+    table = WordIds(os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json"))
+    tokenizer, given = table.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(table, "tokenizer", Watched())
+    assert np.frombuffer(table.ids([text])[0], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert calls is None or len(given) == calls
+
+
 def check_passages(rows, found):
     first = {}
     for doc_id, text in rows:
